@@ -82,3 +82,21 @@ def materialize(df: DataFrame, reliable: bool | None = None) -> DataFrame:
     if reliable:
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def python_workers_can_import(spark: SparkSession) -> None:
+    """Let Python workers of a local session import this package.
+
+    Operators that run NumPy code inside tasks (K-Means, silhouette) ship
+    functions that refer to this package.  On a cluster the package is
+    installed on the executors or shipped with ``--py-files``; in local
+    mode the workers run on this machine, so the package's parent folder
+    is added to their ``PYTHONPATH``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join([p for p in (root, current) if p])
