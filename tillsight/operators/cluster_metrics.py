@@ -186,9 +186,13 @@ def cluster_size_pivot(labels: DataFrame, seed: int = 42) -> DataFrame:
     return wide.select("cluster_id", *[F.col(n).cast("bigint").alias(n) for n in names]).orderBy("cluster_id")
 
 
-def cluster_review(labels: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per model and cluster, size and share with raw RFM medians, maxima and a tiny warning."""
-    rfm = customer_rfm(lines)
+def cluster_review(labels: DataFrame, lines: DataFrame, rfm: DataFrame | None = None) -> DataFrame:
+    """Per model and cluster, size and share with raw RFM medians, maxima and a tiny warning.
+
+    ``rfm`` is the customer table built from ``lines``; it is built here when
+    not given.
+    """
+    rfm = rfm if rfm is not None else customer_rfm(lines)
     lab = labels.dropDuplicates(["customer_id", "candidate", "k", "seed"])
     joined = materialize(lab.join(rfm, "customer_id"))
     stats = joined.groupBy(*MODEL, "cluster_id").agg(

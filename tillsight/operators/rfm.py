@@ -409,3 +409,15 @@ FROM scored"""
 
 RFM_SCORE_DISTRIBUTION_SQL = "WITH" + RFM_CTES + """
 SELECT r_score, f_score, m_score, count(*) AS customers FROM scored GROUP BY ALL"""
+
+REFRESH_RFM_SNAPSHOT_SQL = "WITH" + RFM_CTES + """,
+fresh AS (
+  SELECT customer_id, last_purchase_date, frequency, monetary,
+         (SELECT max(invoice_date) + INTERVAL 1 DAY FROM eligible) AS snapshot_date
+  FROM rfm)
+SELECT customer_id, last_purchase_date, frequency, CAST(monetary AS DECIMAL(38,4)) AS monetary, snapshot_date
+FROM rfm_snapshot WHERE customer_id NOT IN (SELECT customer_id FROM fresh)
+UNION ALL SELECT * FROM fresh"""
+
+STREAM_CUSTOMER_RFM_SQL = "WITH" + RFM_CTES + """
+SELECT customer_id, last_purchase_date, frequency, monetary FROM customers"""

@@ -9,6 +9,7 @@ session for tests and laptops with the settings the library relies on
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the shared checkpoint folder for job outputs."""
+    """A fresh sub-folder of the shared checkpoint folder for job outputs.
+
+    A cluster session must name its shared folder in ``spark.checkpoint.dir``.
+    A local session without one gets a new temporary folder on this machine,
+    which is where all of its executors run.
+    """
     base = ensure_checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; configure a shared folder for intermediate tables"
+            )
+        base = tempfile.mkdtemp(prefix="tillsight-")
+        spark.conf.set(CHECKPOINT_CONF, base)
+        ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
