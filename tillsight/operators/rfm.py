@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.predicates import is_eligible, line_amount
 from ..functions.ranking import quantiles_from_ranks, rank_within
 from ..functions.stats import corrected_skewness
-from ..session import materialize
+from ..session import checkpoint_table, materialize
 from .cleaning import LINE_CTES, distinct_lines
 
 RFM_VARIABLES = ["recency", "frequency", "monetary"]
@@ -71,7 +71,7 @@ def build_customer_rfm(lines: DataFrame) -> tuple[DataFrame, object]:
     it equals the latest ``last_purchase_date``, so it is read from the
     (customer-sized, materialized) aggregate rather than the raw lines.
     """
-    aggregates = materialize(customer_aggregates(eligible_lines(lines)))
+    aggregates = checkpoint_table(customer_aggregates(eligible_lines(lines)))
     latest = aggregates.agg(F.max("last_purchase_date")).first()[0]
     reference = None
     if latest is not None:

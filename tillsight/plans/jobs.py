@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segmentation
 from ..operators.cluster_metrics import cluster_review
-from ..session import materialize
+from ..session import checkpoint_table, materialize
 from ..sources.tables import INVOICE_COLUMNS
 from ..sources.text_export import parse_failures, typed_invoice_lines
 
@@ -37,7 +37,7 @@ def _out(out_dir: str, name: str) -> str:
 # ---------------------------------------------------------------- cleaning
 def clean_invoice_lines_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Write clean, exception and RFM-eligible tables and a reconciled count row."""
-    flagged = materialize(cleaning.flag_invoice_exceptions(lines))
+    flagged = checkpoint_table(cleaning.flag_invoice_exceptions(lines))
     clean = flagged.filter("is_clean").select(*INVOICE_COLUMNS).withColumn("amount", cleaning.line_amount())
     excluded = flagged.filter(~F.col("is_clean")).select(
         "invoice_no", "stock_code", "invoice_date", "quantity", "unit_price", "country", *cleaning.FLAG_COLUMNS
@@ -145,7 +145,7 @@ def explore_retail_questions_job(lines: DataFrame, out_dir: str) -> DataFrame:
     Returns an index with one row per written table.
     """
     spark = lines.sparkSession
-    base = materialize(cleaning.distinct_lines(lines))
+    base = checkpoint_table(cleaning.distinct_lines(lines))
     rows = []
     for question, name, op in QUESTIONS:
         path = write_table(op(base), _out(out_dir, name))
@@ -160,7 +160,7 @@ def explore_retail_questions_job(lines: DataFrame, out_dir: str) -> DataFrame:
 def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[str, str], segmentation.Selection]:
     """Sweep, shortlist, refit with seven seeds, select, review clusters and export assignments."""
     customers, _ = rfm.build_customer_rfm(lines)
-    points = materialize(scaling.scaled_candidates(customers, rfm.ranked_rfm(customers)))
+    points = checkpoint_table(scaling.scaled_candidates(customers, rfm.ranked_rfm(customers)))
     quality.require(quality.feature_alignment(points))
     sel = segmentation.select_segmentation(points)
     shortlisted = sel.matrix.filter(F.col("status") != "REJECTED").select("candidate", "k")

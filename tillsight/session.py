@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -78,20 +79,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, reliable: bool | None = None) -> DataFrame:
-    """Cut lineage of a reused intermediate so it is computed once.
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Cut lineage after an expensive full-data shuffle.
 
     With a shared checkpoint folder configured the result is written there
-    (``checkpoint``), which survives executor loss without recomputing the
-    upstream shuffle.  Without one, it is cached; lost blocks are recomputed
-    from the (deterministic) lineage.
+    (``checkpoint``): a lost executor then costs a re-read, not a re-run of
+    the scan and shuffle over the raw lines.  Without one it is cached and
+    lost blocks are recomputed from the deterministic lineage.
     """
-    spark = df.sparkSession
-    if reliable is None:
-        reliable = bool(ensure_checkpoint_dir(spark))
-    if reliable:
+    if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cache a reused, cheap-to-rebuild intermediate (memory, spilling to disk).
+
+    Used downstream of a ``checkpoint_table`` cut, so recomputing a lost
+    block never goes back past the last full-data shuffle.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def python_workers_can_import(spark: SparkSession) -> None:
