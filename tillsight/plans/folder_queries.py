@@ -253,6 +253,10 @@ def scale_robust(spark: SparkSession, d: str) -> DataFrame:
     return scaling.scale_robust(_lines(spark, d))
 
 
+def scaled_features(spark: SparkSession, d: str) -> DataFrame:
+    return scaling.scaled_features(_lines(spark, d))
+
+
 def scaling_comparison(spark: SparkSession, d: str) -> DataFrame:
     return scaling.scaling_comparison(_t(spark, d, "segment_points"))
 
