@@ -23,7 +23,7 @@ from ..functions.ranking import exact_quantiles, quantiles_from_ranks, rank_with
 from ..session import materialize
 from .cleaning import clean_lines
 from .cleaning import LINE_CTES
-from .rfm import RFM_CTES, RFM_VARIABLES, customer_rfm, eligible_lines, ranked_rfm, scored_rfm
+from .rfm import RFM_CTES, RFM_VARIABLES, customers_of, eligible_lines, ranked_rfm, scored_rfm
 
 
 # ---------------------------------------------------------------- question 1
@@ -192,9 +192,9 @@ def _spearman_pairs(rfm: DataFrame) -> DataFrame:
     return wide.agg(*aggs)
 
 
-def spearman_matrix(lines: DataFrame) -> DataFrame:
+def spearman_matrix(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Spearman correlation of recency, frequency, monetary as nine (variable1, variable2) rows."""
-    c = _spearman_pairs(customer_rfm(lines))
+    c = _spearman_pairs(customers_of(lines, customers))
     entries = []
     for i, a in enumerate(RFM_VARIABLES):
         for j, b in enumerate(RFM_VARIABLES):
@@ -208,9 +208,9 @@ def spearman_matrix(lines: DataFrame) -> DataFrame:
     return c.select(F.explode(F.array(*entries)).alias("e")).select("e.*").orderBy("o").drop("o")
 
 
-def strongest_correlation(lines: DataFrame) -> DataFrame:
+def strongest_correlation(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """The variable pair with the largest absolute Spearman coefficient (ties to the first listed)."""
-    c = _spearman_pairs(customer_rfm(lines))
+    c = _spearman_pairs(customers_of(lines, customers))
     entries = [
         F.struct(F.lit(a).alias("variable1"), F.lit(b).alias("variable2"),
                  F.col(f"{a}__{b}").alias("coefficient"), F.lit(i).alias("o"))
@@ -233,9 +233,9 @@ def _by_spend(rfm: DataFrame) -> tuple[DataFrame, float]:
     return ranked, float(total) if total is not None else 0.0
 
 
-def monetary_pareto(lines: DataFrame) -> DataFrame:
+def monetary_pareto(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Customers by falling spend with share, cumulative share and rank percentile."""
-    ranked, total = _by_spend(customer_rfm(lines))
+    ranked, total = _by_spend(customers_of(lines, customers))
     cum = running_total(ranked, [], "rank", "monetary", "_cum")
     return cum.select(
         "customer_id",
@@ -247,9 +247,9 @@ def monetary_pareto(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_customer_share(lines: DataFrame, top_fraction: float = 0.1) -> DataFrame:
+def top_customer_share(lines: DataFrame, top_fraction: float = 0.1, customers: DataFrame | None = None) -> DataFrame:
     """Share of spend held by the top max(1, ceil(fraction n)) customers, and the top customer."""
-    ranked, total = _by_spend(customer_rfm(lines))
+    ranked, total = _by_spend(customers_of(lines, customers))
     top_n = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(top_fraction))).cast("bigint")
     summary = ranked.agg(
         F.max("n").alias("customers"),
@@ -284,9 +284,9 @@ def _score_medians(scored: DataFrame, group_cols: list[str], variables: list[str
     )
 
 
-def score_profile(lines: DataFrame) -> DataFrame:
+def score_profile(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per (r, f, m) score triple: customers, medians, total and share of spend, most populous."""
-    scored = materialize(scored_rfm(customer_rfm(lines)))
+    scored = materialize(scored_rfm(customers_of(lines, customers)))
     keys = ["r_score", "f_score", "m_score"]
     groups = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("customers"),
@@ -312,9 +312,9 @@ def score_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def score_heatmap(lines: DataFrame) -> DataFrame:
+def score_heatmap(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Median monetary by recency score (rows) and frequency score (columns f1..f5)."""
-    scored = materialize(scored_rfm(customer_rfm(lines)))
+    scored = materialize(scored_rfm(customers_of(lines, customers)))
     med = _score_medians(scored, ["r_score", "f_score"], ["monetary"])
     return (
         med.groupBy("r_score")
@@ -370,9 +370,9 @@ def equal_width_histogram(values: DataFrame, group_cols: list[str], value_col: s
     )
 
 
-def rfm_histograms(lines: DataFrame, bins: int = 50) -> DataFrame:
+def rfm_histograms(lines: DataFrame, bins: int = 50, customers: DataFrame | None = None) -> DataFrame:
     """Equal-width bins of raw and log1p recency, frequency and monetary over customers."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     long = rfm.select(
         F.explode(
             F.array(
@@ -393,9 +393,9 @@ def basket_value_histogram(lines: DataFrame, bins: int = 60) -> DataFrame:
     return equal_width_histogram(baskets, [], "value", bins, "baskets").orderBy("bin")
 
 
-def boxplot_stats(lines: DataFrame) -> DataFrame:
+def boxplot_stats(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Quartiles, whiskers at the furthest values inside the 1.5 IQR fences, and the count outside."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     ranked = ranked_rfm(rfm)
     q = quantiles_from_ranks(ranked, ["variable"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     fenced = q.select(
@@ -415,9 +415,9 @@ def boxplot_stats(lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- approximate variants
-def approx_rfm_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_rfm_quantiles(lines: DataFrame, accuracy: int = 10_000, customers: DataFrame | None = None) -> DataFrame:
     """Percentiles 1..99 of R, F, M from a mergeable sketch (rank error 1 / accuracy)."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     probs = [p / 100.0 for p in range(1, 100)]
     long = rfm.select(
         F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"))

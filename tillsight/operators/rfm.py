@@ -88,6 +88,15 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
     return rfm
 
 
+def customers_of(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """The given customer table, or one built from ``lines``.
+
+    Jobs that answer several questions build the customer table once and
+    pass it to each operator instead of rebuilding it.
+    """
+    return customers if customers is not None else customer_rfm(lines)
+
+
 def rfm_long(rfm: DataFrame) -> DataFrame:
     """Long form (customer_id, variable, value) with an exact decimal value."""
     return rfm.select(
@@ -134,9 +143,9 @@ def _variable_order(df: DataFrame) -> DataFrame:
     return df.orderBy(order)
 
 
-def rfm_distribution(lines: DataFrame) -> DataFrame:
+def rfm_distribution(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample std, quartiles, tails, skewness, missing and invalid per variable."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     ranked = ranked_rfm(rfm)
     q = variable_quantiles(
         ranked,
@@ -152,9 +161,9 @@ def rfm_distribution(lines: DataFrame) -> DataFrame:
     )
 
 
-def rfm_diagnostics(lines: DataFrame) -> DataFrame:
+def rfm_diagnostics(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Question 5: shape of recency, frequency and monetary across customers."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     ranked = ranked_rfm(rfm)
     q = variable_quantiles(
         ranked,
@@ -198,9 +207,9 @@ def outlier_flags_from(rfm: DataFrame, ranked: DataFrame) -> DataFrame:
     )
 
 
-def rfm_outlier_flags(lines: DataFrame) -> DataFrame:
+def rfm_outlier_flags(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Customers flagged outside the 1.5 IQR fences of each variable."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     flagged = outlier_flags_from(rfm, ranked_rfm(rfm))
     return flagged.select(
         "customer_id", "recency", "frequency", "monetary",
@@ -208,9 +217,9 @@ def rfm_outlier_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def rfm_outlier_summary(lines: DataFrame) -> DataFrame:
+def rfm_outlier_summary(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per variable fences and flagged counts, plus a row for any variable."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     ranked = ranked_rfm(rfm)
     fence = fences(ranked)
     flagged = outlier_flags_from(rfm, ranked)
@@ -265,18 +274,18 @@ def scored_rfm(rfm: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(lines: DataFrame) -> DataFrame:
+def rfm_scores(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Quintile scores (recency reversed), score string and total per customer."""
-    scored = scored_rfm(customer_rfm(lines))
+    scored = scored_rfm(customers_of(lines, customers))
     return scored.select(
         "customer_id", "recency", "frequency", "monetary",
         "r_score", "f_score", "m_score", "score_string", "total_score",
     )
 
 
-def rfm_score_distribution(lines: DataFrame) -> DataFrame:
+def rfm_score_distribution(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Customers per observed (r, f, m) score triple."""
-    scored = scored_rfm(customer_rfm(lines))
+    scored = scored_rfm(customers_of(lines, customers))
     return (
         scored.groupBy("r_score", "f_score", "m_score")
         .agg(F.count(F.lit(1)).alias("customers"))
@@ -284,9 +293,9 @@ def rfm_score_distribution(lines: DataFrame) -> DataFrame:
     )
 
 
-def build_customer_rfm_table(lines: DataFrame) -> DataFrame:
+def build_customer_rfm_table(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Scored customer table: RFM, outlier flags, scores, score string and total."""
-    rfm = customer_rfm(lines)
+    rfm = customers_of(lines, customers)
     ranked = ranked_rfm(rfm)
     flagged = outlier_flags_from(rfm, ranked)
     scores = scores_from(ranked)

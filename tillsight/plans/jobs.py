@@ -9,6 +9,7 @@ not recompute the de-duplicating shuffle.
 
 from __future__ import annotations
 
+import inspect
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,18 @@ def clean_invoice_lines_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
         "exceptions": write_table(excluded, _out(out_dir, "exceptions")),
         "eligible": write_table(eligible, _out(out_dir, "eligible")),
     }
-    counts = cleaning.cleaning_counts(lines).first()
+    eligible_flag = F.col("is_clean") & F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull()
+    counts = flagged.agg(
+        F.lit(lines.count()).cast("bigint").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if("is_clean").alias("clean_rows"),
+        F.count_if(~F.col("is_clean")).alias("exception_rows"),
+        F.count_if(eligible_flag).alias("eligible_rows"),
+        F.count_if("is_cancellation").alias("cancellations"),
+        F.count_if("is_negative_quantity").alias("negative_quantity"),
+        F.count_if("is_invalid_unit_price").alias("invalid_price"),
+        F.count_distinct(F.when(eligible_flag, F.col("customer_id"))).alias("eligible_customers"),
+    ).first()
     spark = lines.sparkSession
     written = {name: spark.read.parquet(p).count() for name, p in paths.items()}
     if written["clean"] != counts["clean_rows"] or written["exceptions"] != counts["exception_rows"]:
@@ -102,8 +114,10 @@ def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42
         raise JobFailed("sampled customers do not reconcile with source lines")
     paths["validation_sample"] = write_table(sample, _out(out_dir, "validation_sample"))
     paths["reconciliation"] = write_table(recon, _out(out_dir, "reconciliation"))
-    paths["distribution"] = write_table(rfm.rfm_distribution(lines), _out(out_dir, "distribution"))
-    paths["outlier_summary"] = write_table(rfm.rfm_outlier_summary(lines), _out(out_dir, "outlier_summary"))
+    paths["distribution"] = write_table(rfm.rfm_distribution(lines, customers=customers),
+                                        _out(out_dir, "distribution"))
+    paths["outlier_summary"] = write_table(rfm.rfm_outlier_summary(lines, customers=customers),
+                                           _out(out_dir, "outlier_summary"))
     paths["run_summary"] = write_table(quality.rfm_run_summary(lines), _out(out_dir, "run_summary"))
     after = quality.table_fingerprint(lines).first()
     if before != after:
@@ -146,9 +160,12 @@ def explore_retail_questions_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     base = checkpoint_table(cleaning.distinct_lines(lines))
+    customers = rfm.customer_rfm(base)
     rows = []
     for question, name, op in QUESTIONS:
-        path = write_table(op(base), _out(out_dir, name))
+        takes_customers = "customers" in inspect.signature(op).parameters
+        result = op(base, customers=customers) if takes_customers else op(base)
+        path = write_table(result, _out(out_dir, name))
         n = spark.read.parquet(path).count()
         if n == 0:
             raise JobFailed(f"{question} table {name} is empty")
