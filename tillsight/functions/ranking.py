@@ -184,14 +184,15 @@ def running_total(
     rank_col: str,
     value_col: str,
     out_col: str,
+    rows_per_block: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Cumulative sum of ``value_col`` over rows with rank <= own rank, per group.
 
-    The running sum is computed inside rank blocks of ``ROWS_PER_BUCKET``
+    The running sum is computed inside rank blocks of ``rows_per_block``
     rows in parallel, then shifted by the totals of earlier blocks, so no
     task holds a whole group.
     """
-    block = F.floor((F.col(rank_col) - 1) / F.lit(ROWS_PER_BUCKET)).cast("bigint")
+    block = F.floor((F.col(rank_col) - 1) / F.lit(rows_per_block)).cast("bigint")
     with_block = ranked.withColumn("_blk", block)
     inside = Window.partitionBy(*group_cols, "_blk").orderBy(rank_col).rowsBetween(
         Window.unboundedPreceding, 0

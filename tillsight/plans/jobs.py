@@ -202,6 +202,16 @@ def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[
 
 
 # ---------------------------------------------------------------- snapshot refresh
+def upsert_by_key(base: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``base`` whose key is not in ``updates``, plus every row of ``updates``.
+
+    A left anti join and a union: both sides are shuffled once by the key
+    (or the update keys are broadcast when small), and no row of ``base`` is
+    rewritten unless its key is updated.
+    """
+    return base.join(updates.select(*key), key, "left_anti").unionByName(updates)
+
+
 def refreshed_snapshot(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     """Recomputed customers replace their snapshot rows; every other snapshot row is kept.
 
@@ -214,11 +224,11 @@ def refreshed_snapshot(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("monetary").cast("decimal(38,4)").alias("monetary"),
         F.lit(reference).cast("timestamp_ntz").alias("snapshot_date"),
     )
-    kept = snapshot.select(
+    old = snapshot.select(
         "customer_id", "last_purchase_date", "frequency",
         F.col("monetary").cast("decimal(38,4)").alias("monetary"), "snapshot_date",
-    ).join(new.select("customer_id"), "customer_id", "left_anti")
-    return kept.unionByName(new)
+    )
+    return upsert_by_key(old, new, ["customer_id"])
 
 
 def refresh_rfm_snapshot_job(snapshot: DataFrame, lines: DataFrame, out_path: str) -> str:
