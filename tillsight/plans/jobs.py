@@ -182,6 +182,7 @@ def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[
     sel = segmentation.select_segmentation(points)
     shortlisted = sel.matrix.filter(F.col("status") != "REJECTED").select("candidate", "k")
     review_labels = sel.sweep.grid_labels.join(shortlisted, ["candidate", "k"])
+    assigned = materialize(segmentation.assignments(sel, customers))
     paths = {
         "scaled_features": write_table(points, _out(out_dir, "scaled_features")),
         "kmeans_metrics": write_table(sel.sweep.grid_runs, _out(out_dir, "kmeans_metrics")),
@@ -192,12 +193,15 @@ def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[
                                  _out(out_dir, "stability")),
         "selection": write_table(segmentation.selection_table(sel), _out(out_dir, "selection")),
         "cluster_review": write_table(cluster_review(review_labels, lines, customers), _out(out_dir, "cluster_review")),
-        "assignments": write_table(segmentation.assignments(sel, customers), _out(out_dir, "assignments")),
+        "assignments": write_table(materialize(assigned), _out(out_dir, "assignments")),
         "final_model": write_table(
             segmentation.model_logs.final_model_config(sel.sweep.grid_runs, sel.stability.agreement),
             _out(out_dir, "final_model"),
         ),
     }
+    checks = segmentation.segmentation_acceptance(sel, assigned)
+    paths["acceptance"] = write_table(checks, _out(out_dir, "acceptance"))
+    quality.require(checks)
     return paths, sel
 
 
