@@ -197,6 +197,9 @@ def outlier_flags_from(rfm: DataFrame, ranked: DataFrame) -> DataFrame:
     f = {r["variable"]: r for r in fences(ranked).collect()}
     cols = {}
     for v in RFM_VARIABLES:
+        if v not in f:
+            cols[f"{v}_outlier"] = F.lit(False)
+            continue
         lo, hi = f[v]["lower"], f[v]["upper"]
         x = F.col(v).cast("double")
         cols[f"{v}_outlier"] = F.coalesce((x < F.lit(lo)) | (x > F.lit(hi)), F.lit(False))
