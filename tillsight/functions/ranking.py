@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
+MIN_ROWS_PER_BUCKET = 1_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
 
@@ -45,7 +46,10 @@ def _bucket_column(
     rows_per_bucket: int,
     seed: int,
 ) -> Column:
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    # Enough buckets to bound each one by rows_per_bucket, and at least one per
+    # task slot once there are a few thousand rows, so the sort is parallel.
+    spread = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BUCKET)
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket), spread))
     if buckets <= 1:
         return F.lit(0)
     fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
@@ -91,24 +95,34 @@ def rank_within(
     )
     # Rows of each (bucket, group): at most buckets x groups-per-bucket rows.
     pieces = bucketed.groupBy("_bucket", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    before_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole_group = Window.partitionBy(*group_cols)
-    offsets = pieces.select(
-        "_bucket",
-        *group_cols,
-        F.coalesce(F.sum("_cnt").over(before_bucket), F.lit(0)).alias("_group_before"),
-        F.sum("_cnt").over(whole_group).alias(size_col),
-    )
-    # Rows of earlier groups inside the same bucket shift the bucket-local number.
-    if group_cols:
+    if not group_cols:
+        # At most MAX_BUCKETS rows: prefix counts are taken on the driver and
+        # broadcast back.
+        counts = sorted((r["_bucket"], r["_cnt"]) for r in pieces.collect())
+        total, rows = 0, []
+        for bucket, cnt in counts:
+            rows.append((bucket, total))
+            total += cnt
+        offsets = df.sparkSession.createDataFrame(
+            [(b, before, 0, total) for b, before in rows],
+            f"_bucket int, _group_before long, _bucket_before long, {size_col} long",
+        )
+        joined = local.join(F.broadcast(offsets), ["_bucket"])
+    else:
+        before_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         in_bucket_before = (
             Window.partitionBy("_bucket")
             .orderBy(*[F.col(c) for c in group_cols])
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        offsets = offsets.join(
+        offsets = pieces.select(
+            "_bucket",
+            *group_cols,
+            F.coalesce(F.sum("_cnt").over(before_bucket), F.lit(0)).alias("_group_before"),
+            F.sum("_cnt").over(Window.partitionBy(*group_cols)).alias(size_col),
+        ).join(
             pieces.select(
                 "_bucket",
                 *group_cols,
@@ -116,11 +130,10 @@ def rank_within(
             ),
             ["_bucket", *group_cols],
         )
-    else:
-        offsets = offsets.withColumn("_bucket_before", F.lit(0).cast("bigint"))
-    # The offsets table has one row per (bucket, group): bounded by
-    # MAX_BUCKETS x groups, so it is broadcast.
-    joined = local.join(F.broadcast(offsets), ["_bucket", *group_cols])
+        # One row per (bucket, group).  With few groups it is tiny and adaptive
+        # execution broadcasts it from its measured size; with many groups it
+        # is joined like any other table.
+        joined = local.join(offsets, ["_bucket", *group_cols])
     return joined.withColumn(
         rank_col,
         (F.col("_local_rn") - F.col("_bucket_before") + F.col("_group_before")).cast("bigint"),
@@ -198,6 +211,23 @@ def running_total(
         Window.unboundedPreceding, 0
     )
     blocks = with_block.groupBy(*group_cols, "_blk").agg(F.sum(value_col).alias("_blk_sum"))
+    if not group_cols:
+        # One row per block of rows_per_block ranks: prefix sums on the driver.
+        sums = sorted((r["_blk"], r["_blk_sum"]) for r in blocks.collect())
+        value_type = blocks.schema["_blk_sum"].dataType
+        acc, rows = None, []
+        for blk, total in sums:
+            rows.append((blk, acc))
+            acc = total if acc is None else acc + total
+        blocks = ranked.sparkSession.createDataFrame(
+            rows, f"_blk long, _blk_before {value_type.simpleString()}"
+        ).withColumn("_blk_before", F.coalesce(F.col("_blk_before"), F.lit(0).cast(value_type)))
+        return (
+            with_block.withColumn("_inside", F.sum(value_col).over(inside))
+            .join(F.broadcast(blocks), ["_blk"])
+            .withColumn(out_col, F.col("_inside") + F.col("_blk_before"))
+            .drop("_blk", "_inside", "_blk_before")
+        )
     earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -206,7 +236,7 @@ def running_total(
     )
     return (
         with_block.withColumn("_inside", F.sum(value_col).over(inside))
-        .join(F.broadcast(blocks), [*group_cols, "_blk"])
+        .join(blocks, [*group_cols, "_blk"])
         .withColumn(out_col, F.col("_inside") + F.col("_blk_before"))
         .drop("_blk", "_inside", "_blk_before")
     )

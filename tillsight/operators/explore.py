@@ -15,7 +15,7 @@ countries, five categories, 125 score triples) are ordered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.predicates import month_of
@@ -97,16 +97,19 @@ def country_contribution(lines: DataFrame) -> DataFrame:
 
 
 def top_countries(lines: DataFrame, n: int = 15) -> DataFrame:
-    """The ``n`` countries with the most clean revenue; rank 1 is the leader."""
+    """The ``n`` countries with the most clean revenue; rank 1 is the leader.
+
+    A top-n report: ``orderBy(...).limit(n)`` runs as a per-partition top-n
+    and the ``n`` winners are numbered on the driver.
+    """
     countries = materialize(_country_revenue(lines))
     total = countries.agg(F.sum("revenue")).first()[0]
-    top = countries.orderBy(F.col("revenue").desc(), F.col("country")).limit(n)
-    # The window sees at most ``n`` rows (after the top-n limit).
-    order = Window.orderBy(F.col("revenue").desc(), F.col("country"))
-    return top.select(
-        F.row_number().over(order).cast("bigint").alias("rank"),
-        "country",
-        "revenue",
+    top = countries.orderBy(F.col("revenue").desc(), F.col("country")).limit(n).collect()
+    spark = lines.sparkSession
+    rows = [(i + 1, r["country"], r["revenue"]) for i, r in enumerate(top)]
+    ranked = spark.createDataFrame(rows, "rank long, country string, revenue decimal(38,4)")
+    return ranked.select(
+        "rank", "country", "revenue",
         (F.col("revenue").cast("double") * 100.0 / F.lit(float(total or 0))).alias("share"),
     ).orderBy("rank")
 
@@ -294,8 +297,12 @@ def score_profile(lines: DataFrame, customers: DataFrame | None = None) -> DataF
     )
     medians = _score_medians(scored, keys, RFM_VARIABLES)
     total = scored.agg(F.sum("monetary")).first()[0]
-    # At most 125 score triples: ordered in one task by construction.
-    most = Window.orderBy(F.col("customers").desc(), *keys)
+    groups = materialize(groups)
+    top = groups.agg(F.min_by(F.struct(*keys), F.struct((-F.col("customers")).alias("c"), *keys)).alias("t")).first()["t"]
+    is_top = F.lit(False)
+    if top is not None:
+        is_top = (F.col("r_score") == top["r_score"]) & (F.col("f_score") == top["f_score"]) & (
+            F.col("m_score") == top["m_score"])
     return (
         groups.join(medians, keys)
         .select(
@@ -306,7 +313,7 @@ def score_profile(lines: DataFrame, customers: DataFrame | None = None) -> DataF
             "median_monetary",
             "total_monetary",
             (F.col("total_monetary").cast("double") * 100.0 / F.lit(float(total))).alias("share"),
-            (F.row_number().over(most) == 1).alias("most_populous"),
+            is_top.alias("most_populous"),
         )
         .orderBy(*keys)
     )
