@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MIN_ROWS_PER_BUCKET = 1_000
+MIN_ROWS_PER_BUCKET = 128
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
 
@@ -47,7 +47,7 @@ def _bucket_column(
     seed: int,
 ) -> Column:
     # Enough buckets to bound each one by rows_per_bucket, and at least one per
-    # task slot once there are a few thousand rows, so the sort is parallel.
+    # task slot once there are a few hundred rows, so the sort is parallel.
     spread = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BUCKET)
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket), spread))
     if buckets <= 1:
