@@ -43,8 +43,9 @@ def cluster_means(lp: DataFrame) -> DataFrame:
 
 
 def _with_means(lp: DataFrame, means: DataFrame) -> DataFrame:
-    # One row per (model, cluster): small and bounded by models x k, so broadcast.
-    return lp.join(F.broadcast(means), [*MODEL, "cluster_id"])
+    # One row per (model, cluster): usually tiny, and adaptive execution then
+    # broadcasts it from its measured size; many models join like any table.
+    return lp.join(means, [*MODEL, "cluster_id"])
 
 
 def _sq_dist(prefix_a: str = "", prefix_b: str = "m_") -> F.Column:

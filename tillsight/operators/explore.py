@@ -351,7 +351,7 @@ def equal_width_histogram(values: DataFrame, group_cols: list[str], value_col: s
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    # One row per group: the ranges are broadcast to the value scan.
+    # One row per histogram (a handful, fixed by the caller): broadcast to the value scan.
     tagged = values.join(F.broadcast(rng), group_cols)
     raw = (F.floor((v - F.col("_lo")) / width) + 1).cast("bigint")
     raw = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -117,3 +118,12 @@ def python_workers_can_import(spark: SparkSession) -> None:
     current = sc.environment.get("PYTHONPATH", "")
     if root not in current.split(os.pathsep):
         sc.environment["PYTHONPATH"] = os.pathsep.join([p for p in (root, current) if p])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast hint only when the table is proven small by counting it.
+
+    Larger tables are returned unhinted, so the join shuffles both sides
+    (and adaptive execution may still broadcast from measured sizes).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
