@@ -76,3 +76,12 @@ def test_sampled_silhouette_close(spark, sf_dir, odd_dir, which):
     for r in approx:
         assert r.sampled_points > 0
         assert abs(r.silhouette - exact[(r.candidate, r.k, r.seed)]) < 0.15
+
+
+def test_silhouette_tiles_agree(spark, sf_dir):
+    p, l = read_table(spark, sf_dir, "segment_points"), read_table(spark, sf_dir, "segment_labels")
+    one = {(r.candidate, r.k, r.seed): r.silhouette for r in sil.silhouette_score(p, l).collect()}
+    many = {(r.candidate, r.k, r.seed): r.silhouette for r in sil.silhouette_score(p, l, block_rows=9).collect()}
+    assert one.keys() == many.keys()
+    for key, value in one.items():
+        assert many[key] == pytest.approx(value, abs=1e-12)
