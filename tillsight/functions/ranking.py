@@ -88,7 +88,16 @@ def rank_within(
     """
     keys = list(group_cols) + list(order_cols)
     n = df.count()
-    bucketed = df.withColumn("_bucket", _bucket_column(df, keys, n, rows_per_bucket, seed))
+    bucket = _bucket_column(df, keys, n, rows_per_bucket, seed)
+    if not group_cols and n < 2 * MIN_ROWS_PER_BUCKET:
+        # A few hundred rows at most: one sort, no offsets to add.
+        return df.withColumns(
+            {
+                rank_col: F.row_number().over(Window.orderBy(*[F.col(c) for c in keys])).cast("bigint"),
+                size_col: F.lit(n).cast("bigint"),
+            }
+        )
+    bucketed = df.withColumn("_bucket", bucket)
     local = bucketed.withColumn(
         "_local_rn",
         F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in keys])),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.predicates import month_of
 from ..functions.ranking import exact_quantiles, quantiles_from_ranks, rank_within, running_total
@@ -338,40 +339,49 @@ def equal_width_histogram(values: DataFrame, group_cols: list[str], value_col: s
     """Counts in ``bins`` equal-width bins from min to max per group, empty bins included.
 
     Bin i covers [lower, upper); the last bin also holds the maximum.  A
-    constant group spans min - 0.5 .. max + 0.5.
+    constant group spans min - 0.5 .. max + 0.5.  The ranges (one row per
+    histogram, a handful fixed by the caller) are read first and applied as
+    literals, so binning is a narrow projection followed by a partially
+    aggregated count.
     """
-    if not group_cols:
-        keyed = values.withColumn("_g", F.lit(0))
-        out = equal_width_histogram(keyed, ["_g"], value_col, bins, count_name)
-        return out.drop("_g")
     v = F.col(value_col).cast("double")
-    rng = values.groupBy(*group_cols).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi")).select(
-        *group_cols,
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
+    ranges = values.groupBy(*group_cols).agg(F.min(v).alias("lo"), F.max(v).alias("hi")).collect()
+    spark = values.sparkSession
+    out_schema = T.StructType(
+        [values.schema[c] for c in group_cols]
+        + [T.StructField("bin", T.LongType()), T.StructField("lower", T.DoubleType()),
+           T.StructField("upper", T.DoubleType())]
     )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    # One row per histogram (a handful, fixed by the caller): broadcast to the value scan.
-    tagged = values.join(F.broadcast(rng), group_cols)
-    raw = (F.floor((v - F.col("_lo")) / width) + 1).cast("bigint")
+    grid_rows, lo_expr, width_expr = [], None, None
+    for r in ranges:
+        lo, hi = r["lo"], r["hi"]
+        if lo is None:
+            continue
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / float(bins)
+        key = tuple(r[c] for c in group_cols)
+        grid_rows += [(*key, b, lo + (b - 1) * width, lo + b * width) for b in range(1, bins + 1)]
+        match = F.lit(True)
+        for c, k in zip(group_cols, key):
+            match = match & (F.col(c) == F.lit(k))
+        lo_expr = F.when(match, F.lit(lo)) if lo_expr is None else lo_expr.when(match, F.lit(lo))
+        width_expr = F.when(match, F.lit(width)) if width_expr is None else width_expr.when(match, F.lit(width))
+    grid = spark.createDataFrame(grid_rows, out_schema)
+    if lo_expr is None:
+        return grid.withColumn(count_name, F.lit(0).cast("bigint"))
+    lo_c, width_c = lo_expr, width_expr
+    raw = (F.floor((v - lo_c) / width_c) + 1).cast("bigint")
     raw = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
-    lower = F.col("_lo") + (raw - 1) * width
-    upper = F.col("_lo") + raw * width
     fixed = (
-        F.when((raw > 1) & (v < lower), raw - 1)
-        .when((raw < bins) & (v >= upper), raw + 1)
+        F.when((raw > 1) & (v < lo_c + (raw - 1) * width_c), raw - 1)
+        .when((raw < bins) & (v >= lo_c + raw * width_c), raw + 1)
         .otherwise(raw)
     )
-    counts = tagged.filter(v.isNotNull()).groupBy(*group_cols, fixed.alias("bin")).agg(
+    counts = values.filter(v.isNotNull()).groupBy(*group_cols, fixed.alias("bin")).agg(
         F.count(F.lit(1)).alias(count_name)
     )
-    grid = rng.select(*group_cols, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    grid = grid.select(
-        *group_cols,
-        F.col("bin").cast("bigint").alias("bin"),
-        (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
-        (F.col("_lo") + F.col("bin") * width).alias("upper"),
-    )
+    # Both sides have at most bins x histograms rows.
     return grid.join(counts, [*group_cols, "bin"], "left").select(
         *group_cols, "bin", "lower", "upper", F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)
     )
