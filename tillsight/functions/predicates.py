@@ -78,3 +78,17 @@ def exception_category(
         .when(bad_price, F.lit(EXCEPTION_CATEGORIES[3]))
         .otherwise(F.lit(EXCEPTION_CATEGORIES[4]))
     )
+
+
+def wall_clock(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime (or null), independent of any time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def calendar_date(value) -> Column:
+    """The date of a naive datetime as a date literal (null for None)."""
+    if value is None:
+        return F.lit(None).cast("date")
+    return F.lit(value.date().isoformat()).cast("date")

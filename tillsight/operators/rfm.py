@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.predicates import is_eligible, line_amount
+from ..functions.predicates import calendar_date, is_eligible, line_amount
 from ..functions.ranking import quantiles_from_ranks, rank_within
 from ..functions.stats import corrected_skewness
 from ..session import checkpoint_table, materialize
@@ -56,7 +56,7 @@ def with_recency(customers: DataFrame, reference) -> DataFrame:
     return customers.select(
         "customer_id",
         "last_purchase_date",
-        F.datediff(F.to_date(F.lit(reference)), F.to_date("last_purchase_date"))
+        F.datediff(calendar_date(reference), F.to_date("last_purchase_date"))
         .cast("bigint")
         .alias("recency"),
         "frequency",

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.predicates import wall_clock
 from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segmentation
 from ..operators.cluster_metrics import cluster_review
 from ..session import checkpoint_table, materialize
@@ -226,7 +227,7 @@ def refreshed_snapshot(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
     new = customers.select(
         "customer_id", "last_purchase_date", "frequency",
         F.col("monetary").cast("decimal(38,4)").alias("monetary"),
-        F.lit(reference).cast("timestamp_ntz").alias("snapshot_date"),
+        wall_clock(reference).alias("snapshot_date"),
     )
     old = snapshot.select(
         "customer_id", "last_purchase_date", "frequency",

@@ -17,8 +17,8 @@ NULL_TOKENS = ["", "NA"]
 
 _INT_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 _PRICE_TEXT = r"^[+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4})$"
-_US_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
-_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
 def _blank_trim(c: Column) -> Column:
@@ -38,12 +38,31 @@ def parse_price(c: Column) -> Column:
 
 
 def parse_invoice_time(c: Column) -> Column:
-    """M/D/YYYY H:MM or YYYY-MM-DD HH:MM:SS naming a real calendar time; else null."""
+    """M/D/YYYY H:MM or YYYY-MM-DD HH:MM:SS naming a real calendar time; else null.
+
+    The parts are taken apart with regular expressions and assembled as a
+    wall-clock timestamp, so the session time zone never shifts a value.
+    """
     t = _blank_trim(c)
-    us = F.try_to_timestamp(t, F.lit("M/d/yyyy H:mm"))
-    iso = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    parsed = F.when(t.rlike(_US_TIME), us).when(t.rlike(_ISO_TIME), iso)
-    return parsed.cast("timestamp_ntz")
+
+    def part(pattern: str, i: int) -> Column:
+        return F.regexp_extract(t, pattern, i).cast("int")
+
+    def build(pattern: str, year: int, month: int, day: int, hour: int, minute: int, second: int | None) -> Column:
+        sec = part(pattern, second) if second else F.lit(0)
+        return F.when(
+            sec < 60,
+            F.try_make_timestamp_ntz(
+                part(pattern, year), part(pattern, month), part(pattern, day),
+                part(pattern, hour), part(pattern, minute), sec.cast("decimal(8,6)"),
+            ),
+        )
+
+    return (
+        F.when(t.rlike(_US_TIME), build(_US_TIME, 3, 1, 2, 4, 5, None))
+        .when(t.rlike(_ISO_TIME), build(_ISO_TIME, 1, 2, 3, 4, 5, 6))
+        .cast("timestamp_ntz")
+    )
 
 
 def parse_customer(c: Column) -> Column:
