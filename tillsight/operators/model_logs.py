@@ -151,6 +151,7 @@ def final_model_config(runs: DataFrame, agreement: DataFrame) -> DataFrame:
 
 
 def selection_matrix(runs: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Every grid model per study with composite, mean ARI, stability, selection score and status."""
     return select_model(runs, agreement).select(
         "study_id", "candidate", "k", "composite", "mean_ari", "stability", "selection_score", "status"
     )

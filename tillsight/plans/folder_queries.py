@@ -350,15 +350,18 @@ def build_customer_rfm(spark: SparkSession, d: str) -> DataFrame:
 
 
 def explore_retail_questions(spark: SparkSession, d: str) -> DataFrame:
+    """Run the exploration job and return its index of written question tables."""
     return jobs.explore_retail_questions_job(_lines(spark, d), scratch_path(spark, "explore_retail_questions"))
 
 
 def select_segmentation_model(spark: SparkSession, d: str) -> DataFrame:
+    """The 27-model selection matrix of the model-selection job (which writes all its tables)."""
     paths, _sel = jobs.select_segmentation_model_job(_lines(spark, d), scratch_path(spark, "select_segmentation_model"))
     return spark.read.parquet(paths["selection"])
 
 
 def cluster_assignments(spark: SparkSession, d: str) -> DataFrame:
+    """Every RFM customer with its cluster under the selected model (runs the selection job)."""
     paths, _sel = jobs.select_segmentation_model_job(_lines(spark, d), scratch_path(spark, "cluster_assignments"))
     return spark.read.parquet(paths["assignments"])
 
@@ -370,6 +373,7 @@ def refresh_rfm_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def verify_readback(spark: SparkSession, d: str) -> DataFrame:
+    """Run the cleaning job, then re-read each table it wrote and check rows against its counts."""
     lines = _lines(spark, d)
     paths = jobs.clean_invoice_lines_job(lines, scratch_path(spark, "verify_readback"))
     counts = cleaning.cleaning_counts(lines).first()
@@ -380,6 +384,7 @@ def verify_readback(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 def stream_clean_invoice_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Replay the invoice lines as a stream and return the clean lines it committed."""
     base = scratch_path(spark, "stream_clean_invoice_lines")
     sink = os.path.join(base, "lines")
     invoice_stream.stream_clean_lines(spark, table_path(d, "invoice_lines"), sink, os.path.join(base, "checkpoint"))
@@ -387,6 +392,7 @@ def stream_clean_invoice_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """Replay the invoice lines as a stream and return the maintained monthly figures."""
     base = scratch_path(spark, "stream_monthly_revenue")
     partials = os.path.join(base, "partials")
     invoice_stream.stream_monthly_revenue(spark, table_path(d, "invoice_lines"), partials, os.path.join(base, "checkpoint"))
@@ -394,6 +400,7 @@ def stream_monthly_revenue(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_customer_rfm(spark: SparkSession, d: str) -> DataFrame:
+    """Replay the invoice lines as a stream and return the maintained customer figures."""
     base = scratch_path(spark, "stream_customer_rfm")
     partials = os.path.join(base, "partials")
     invoice_stream.stream_customer_rfm(spark, table_path(d, "invoice_lines"), partials, os.path.join(base, "checkpoint"))
