@@ -297,9 +297,13 @@ def score_profile(lines: DataFrame, customers: DataFrame | None = None) -> DataF
         F.sum("monetary").cast("decimal(38,4)").alias("total_monetary"),
     )
     medians = _score_medians(scored, keys, RFM_VARIABLES)
-    total = scored.agg(F.sum("monetary")).first()[0]
     groups = materialize(groups)
-    top = groups.agg(F.min_by(F.struct(*keys), F.struct((-F.col("customers")).alias("c"), *keys)).alias("t")).first()["t"]
+    # Both figures come from the score-triple table (at most 125 rows) in one pass.
+    summary = groups.agg(
+        F.sum("total_monetary").alias("total"),
+        F.min_by(F.struct(*keys), F.struct((-F.col("customers")).alias("c"), *keys)).alias("t"),
+    ).first()
+    total, top = summary["total"], summary["t"]
     is_top = F.lit(False)
     if top is not None:
         is_top = (F.col("r_score") == top["r_score"]) & (F.col("f_score") == top["f_score"]) & (
