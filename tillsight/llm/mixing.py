@@ -46,7 +46,7 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3))
     return goal
 
 
-def shuffled(index: Column, size: Column, key: Column, steps: int = 24) -> Column:
+def shuffled(index: Column, size: Column, key: Column, steps: int = 12) -> Column:
     """A pseudorandom permutation of 0 .. size - 1, different for each ``key``.
 
     Each step pairs numbers at random and swaps a pair or not by a hash of it.

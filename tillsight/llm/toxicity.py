@@ -2,8 +2,7 @@
 
 Words and word beginnings that labelled toxic documents use far more often than
 clean ones give a token its evidence.  A two-tag chain (clean, toxic) is fitted to
-labelled tokens: those with strong evidence in toxic documents are toxic, all others
-clean.  Forward-backward marginals then tag the tokens of any text, and their sum and
+labelled tokens: those with evidence in toxic documents are toxic, all others clean.  Forward-backward marginals then tag the tokens of any text, and their sum and
 maximum give the document's score.
 
 Tokens without evidence share one transfer matrix, so a run of them is one matrix
@@ -26,12 +25,12 @@ from tillsight.llm.shared import prepare_workers, text_words
 #: Lengths of the word beginnings used as features besides the word itself.
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that the word evidence is counted over, and that the chain is fitted to.
-EVIDENCE_DOCS, CHAIN_DOCS = 20_000, 500
+EVIDENCE_DOCS, CHAIN_DOCS = 8_000, 500
 #: Words in a passage that the chain is fitted to.
 PASSAGE = 256
 #: Features kept, the ones with the most evidence.
 FEATURES = 50_000
-#: Evidence from which a token of a toxic document is labelled toxic.
+#: Evidence from which a word or beginning is a feature, and marks tokens of toxic documents as toxic.
 STRONG = 1.0
 EDGES = ".,;:!?\"'()[]{}*#$%&|<>-"
 
@@ -208,7 +207,9 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     take = lambda n: place < int(1_000_000 * min(1.0, n / max(1, clean + bad)))
     per_class = (
         rows.filter(take(evidence_docs))
-        .select("toxic", F.explode(_features(text_words(F.col("text")))).alias("feature"))
+        .withColumn("words", text_words(F.col("text")))
+        .select("toxic", F.xxhash64(F.slice("words", 1, 3)).alias("head"), F.explode(_features(F.col("words"))).alias("feature"))
+        .distinct()  # copies of a document begin alike and count once
         .groupBy("feature")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
         .filter("bad > 1")
@@ -216,7 +217,7 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     share = min(1.0, evidence_docs / max(1, clean + bad))
     ratio = F.log((F.col("bad") + 0.5) / (bad * share + 1)) - F.log((F.col("clean") + 0.5) / (clean * share + 1))
     doubt = 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("clean") + 0.5))
-    best = per_class.select("feature", (ratio - doubt).alias("weight")).filter("weight > 0")
+    best = per_class.select("feature", (ratio - doubt).alias("weight")).filter(F.col("weight") >= STRONG)
     weights = {r["feature"]: r["weight"] for r in best.orderBy(F.desc("weight"), "feature").limit(FEATURES).collect()}
 
     evidence, passages, whole, labels = Evidence(weights), [], [], []
@@ -227,7 +228,7 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
         for at in range(0, len(words), PASSAGE):
             part = words[at : at + PASSAGE]
             places, values = _marked(part, evidence)
-            passages.append((places, values, len(part), (values >= STRONG) & bool(row["toxic"])))
+            passages.append((places, values, len(part), np.full(len(places), row["toxic"] == 1)))
     if not passages:
         return ToxicityModel(weights, Chain(), (-3.0, 0.0, 0.0))
     chain = _fit_chain(passages)
