@@ -44,10 +44,15 @@ def test_quantiles_and_running_total_across_buckets(spark, table):
     assert cum.join(want, ["g", "rank"]).filter(F.col("cum") != F.col("want")).count() == 0
 
 
-def test_kmeans_spark_side_reduce_matches_driver_reduce(spark, sf_dir, monkeypatch):
+def test_kmeans_does_not_depend_on_arrow_batches(spark, sf_dir):
     pts = read_table(spark, sf_dir, "segment_points")
-    small = kmeans.kmeans_fit(pts, k=3, n_init=2).toPandas()
-    monkeypatch.setattr(kmeans, "DRIVER_REDUCE_ROWS", 0)
     large = kmeans.kmeans_fit(pts, k=3, n_init=2).toPandas()
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        small = kmeans.kmeans_fit(pts, k=3, n_init=2).toPandas()
+    finally:
+        spark.conf.set(key, before)
     merged = small.merge(large, on="customer_id")
     assert (merged["cluster_id_x"] == merged["cluster_id_y"]).all()

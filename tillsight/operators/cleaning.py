@@ -29,9 +29,19 @@ FLAG_COLUMNS = ["is_cancellation", "is_negative_quantity", "is_invalid_unit_pric
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct combination of the eight raw columns (null equals null)."""
+    """One row per distinct combination of the eight raw columns (null equals null).
+
+    Lines are spread over all eight columns, so those without customer and
+    invoice don't meet in one task.
+    """
+    return lines.select(*INVOICE_COLUMNS).dropDuplicates(INVOICE_COLUMNS)
+
+
+def distinct_eligible_lines(lines: DataFrame) -> DataFrame:
+    """Distinct eligible lines, laid out by customer and invoice for later aggregates."""
     return (
         lines.select(*INVOICE_COLUMNS)
+        .filter(is_eligible())
         .repartition("customer_id", "invoice_no")
         .dropDuplicates(INVOICE_COLUMNS)
     )
@@ -84,7 +94,7 @@ def exception_lines(lines: DataFrame) -> DataFrame:
 
 def rfm_eligible_lines(lines: DataFrame) -> DataFrame:
     """Clean distinct lines with a customer and an invoice number, plus ``amount``."""
-    return distinct_lines(lines).filter(is_eligible()).withColumn("amount", line_amount())
+    return distinct_eligible_lines(lines).withColumn("amount", line_amount())
 
 
 def cleaning_counts(lines: DataFrame) -> DataFrame:
@@ -96,7 +106,6 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
     """
     grouped = with_flags(
         lines.select(*INVOICE_COLUMNS)
-        .repartition("customer_id", "invoice_no")
         .groupBy(*INVOICE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )

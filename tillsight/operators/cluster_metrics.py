@@ -35,10 +35,15 @@ def labelled_points(points: DataFrame, labels: DataFrame) -> DataFrame:
     return finite_points(points).join(lab, ["customer_id", "candidate"])
 
 
+def _mean(column: str) -> F.Column:
+    """The average; of equal values exactly that value."""
+    return F.when(F.min(column) == F.max(column), F.min(column)).otherwise(F.avg(column))
+
+
 def cluster_means(lp: DataFrame) -> DataFrame:
     """Per (model, cluster): size and mean point (k rows per model)."""
     return lp.groupBy(*MODEL, "cluster_id").agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"m_{c}") for c in XYZ]
+        F.count(F.lit(1)).alias("size"), *[_mean(c).alias(f"m_{c}") for c in XYZ]
     )
 
 
@@ -91,7 +96,7 @@ def calinski_harabasz(points: DataFrame, labels: DataFrame) -> DataFrame:
     lp = labelled_points(points, labels)
     means = cluster_means(lp)
     within = _with_means(lp, means).groupBy(*MODEL).agg(F.sum(_sq_dist()).alias("within"))
-    overall = lp.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"o_{c}") for c in XYZ])
+    overall = lp.groupBy(*MODEL).agg(F.count(F.lit(1)).alias("n"), *[_mean(c).alias(f"o_{c}") for c in XYZ])
     between = (
         means.join(overall, MODEL)
         .groupBy(*MODEL, "n")
@@ -158,12 +163,12 @@ def adjusted_rand_from(labels: DataFrame, run_cols: list[str], group_cols: list[
     a_sum = rows.groupBy(*pair_keys).agg(F.sum(_comb2(F.col("ai"))).alias("A"))
     b_sum = cols.groupBy(*pair_keys).agg(F.sum(_comb2(F.col("bj"))).alias("B"))
     out = s.join(a_sum, pair_keys).join(b_sum, pair_keys)
-    e = F.col("A") * F.col("B") / _comb2(F.col("n"))
+    e = F.try_divide(F.col("A") * F.col("B"), _comb2(F.col("n")))
     den = (F.col("A") + F.col("B")) / 2.0 - e
     return out.select(
         *pair_keys,
         F.col("n").cast("bigint").alias("customers"),
-        F.when((den == 0) | den.isNull(), F.lit(1.0)).otherwise((F.col("S") - e) / den).alias("ari"),
+        F.when((den == 0) | den.isNull(), F.lit(1.0)).otherwise(F.try_divide(F.col("S") - e, den)).alias("ari"),
     )
 
 

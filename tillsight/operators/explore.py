@@ -91,9 +91,9 @@ def country_contribution(lines: DataFrame) -> DataFrame:
         "invoices",
         "customers",
         "lines",
-        (F.col("revenue").cast("double") * 100.0 / F.lit(float(total))).alias("share"),
+        (F.col("revenue").cast("double") * 100.0 / F.lit(float(total or 0))).alias("share"),
         "rank",
-        (F.col("_cum_revenue").cast("double") * 100.0 / F.lit(float(total))).alias("cumulative_share"),
+        (F.col("_cum_revenue").cast("double") * 100.0 / F.lit(float(total or 0))).alias("cumulative_share"),
     ).orderBy("rank")
 
 
@@ -191,7 +191,9 @@ def _spearman_pairs(rfm: DataFrame) -> DataFrame:
     wide = ranks.groupBy("customer_id").agg(
         *[F.max(F.when(F.col("variable") == v, F.col("avg_rank"))).alias(v) for v in RFM_VARIABLES]
     )
-    aggs = [F.corr(a, b).alias(f"{a}__{b}") for a, b in PAIRS]
+    aggs = [  # null for a constant variable
+        F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)).alias(f"{a}__{b}") for a, b in PAIRS
+    ]
     aggs += [F.stddev_pop(v).alias(f"{v}__sd") for v in RFM_VARIABLES]
     return wide.agg(*aggs)
 
@@ -317,7 +319,7 @@ def score_profile(lines: DataFrame, customers: DataFrame | None = None) -> DataF
             "median_frequency",
             "median_monetary",
             "total_monetary",
-            (F.col("total_monetary").cast("double") * 100.0 / F.lit(float(total))).alias("share"),
+            (F.col("total_monetary").cast("double") * 100.0 / F.lit(float(total or 0))).alias("share"),
             is_top.alias("most_populous"),
         )
         .orderBy(*keys)

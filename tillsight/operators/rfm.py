@@ -1,7 +1,7 @@
 """Customer Recency / Frequency / Monetary features, their summaries, flags and scores.
 
 The customer table is built with one full-data shuffle (see
-``cleaning.distinct_lines``): eligible lines are reduced to one row per
+``cleaning.distinct_eligible_lines``): eligible lines are reduced to one row per
 (customer, invoice) inside the de-duplicating partitions, then partially
 aggregated per customer before the only other, customer-sized, shuffle.
 A hot customer therefore never concentrates raw lines in one task.  The
@@ -17,14 +17,14 @@ from ..functions.predicates import calendar_date, is_eligible, line_amount
 from ..functions.ranking import quantiles_from_ranks, rank_within
 from ..functions.stats import corrected_skewness
 from ..session import checkpoint_table, materialize
-from .cleaning import LINE_CTES, distinct_lines
+from .cleaning import LINE_CTES, distinct_eligible_lines
 
 RFM_VARIABLES = ["recency", "frequency", "monetary"]
 VALUE_TYPE = "decimal(38,4)"
 
 
 def eligible_lines(lines: DataFrame) -> DataFrame:
-    return distinct_lines(lines).filter(is_eligible()).withColumn("amount", line_amount())
+    return distinct_eligible_lines(lines).withColumn("amount", line_amount())
 
 
 def reference_date(lines: DataFrame) -> DataFrame:
@@ -247,7 +247,7 @@ def rfm_outlier_summary(lines: DataFrame, customers: DataFrame | None = None) ->
     return out.orderBy(order).select(
         "variable", "q1", "q3", "iqr", "lower", "upper",
         F.col("flagged").cast("bigint").alias("flagged"),
-        (100.0 * F.col("flagged") / F.col("customers")).alias("percent"),
+        F.try_divide(100.0 * F.col("flagged"), F.col("customers")).alias("percent"),
     )
 
 

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
+    baskets,
     cleaning,
     cluster_metrics,
     exceptions,
@@ -28,7 +29,7 @@ from ..operators import (
 )
 from ..session import scratch_path
 from ..sources.tables import invoice_lines, read_table, table_path
-from ..sources.text_export import typed_invoice_lines
+from ..sources.text_export import read_transactions_csv as read_csv_lines, typed_invoice_lines
 from ..streaming import invoice_stream
 from . import jobs
 
@@ -41,6 +42,25 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, d))
+
+
+def read_transactions_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Write the text export as CSV files and read them back as typed lines."""
+    path = scratch_path(spark, "transactions-csv")
+    (
+        _t(spark, d, "invoice_text")
+        .write.option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return read_csv_lines(spark, path, null_tokens=["", "NA"])
+
+
 # ---------------------------------------------------------------- cleaning
 def dedupe_invoice_lines(spark: SparkSession, d: str) -> DataFrame:
     return cleaning.dedupe_invoice_lines(_lines(spark, d))
@@ -71,7 +91,8 @@ def table_fingerprint(spark: SparkSession, d: str) -> DataFrame:
 
 
 def input_contract(spark: SparkSession, d: str) -> DataFrame:
-    return quality.input_contract({"invoice_lines": _lines(spark, d), "invoice_text": _t(spark, d, "invoice_text")})
+    tables = ["invoice_lines", "invoice_text"]  # as they are: the readers reject or drop columns
+    return quality.input_contract({t: spark.read.parquet(f"{d}/{t}.parquet") for t in tables})
 
 
 def eligibility_audit(spark: SparkSession, d: str) -> DataFrame:

@@ -69,7 +69,7 @@ def parse_customer(c: Column) -> Column:
     """Missing tokens become null; a trailing .0 left by a float export is removed."""
     t = _blank_trim(c)
     return F.when(c.isNull() | t.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(t, r"\.0$", "")
+        F.regexp_replace(c, r"\.0$", "")
     )
 
 
@@ -91,7 +91,7 @@ def typed_invoice_lines(text: DataFrame) -> DataFrame:
 
 
 def parse_failures(text: DataFrame) -> DataFrame:
-    """Per converted column: non-empty values (after trimming, not a null token) that failed to parse."""
+    """Per converted column: non-empty values (after trimming) that failed to parse."""
     checks = {
         "quantity": parse_quantity(F.col("quantity")),
         "invoice_date": parse_invoice_time(F.col("invoice_date")),
@@ -99,7 +99,7 @@ def parse_failures(text: DataFrame) -> DataFrame:
     }
     def present(c: str) -> Column:
         t = _blank_trim(F.col(c))
-        return F.col(c).isNotNull() & ~t.isin(NULL_TOKENS)
+        return F.col(c).isNotNull() & (t != "")
 
     row = text.agg(*[F.count_if(present(c) & parsed.isNull()).alias(c) for c, parsed in checks.items()])
     return row.select(
@@ -150,6 +150,6 @@ SELECT invoice_no, stock_code, description,
          THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END AS invoice_date,
   CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4})') THEN TRY_CAST(p AS DECIMAL(18,4)) END
     AS unit_price,
-  CASE WHEN customer_id IS NULL OR c IN ('', 'NA') THEN NULL ELSE regexp_replace(c, '\.0$', '') END AS customer_id,
+  CASE WHEN customer_id IS NULL OR c IN ('', 'NA') THEN NULL ELSE regexp_replace(customer_id, '\.0$', '') END AS customer_id,
   country
 FROM t"""
