@@ -17,6 +17,8 @@ from tillsight.llm.shared import saved, square_root_buckets, text_words
 
 #: Words in a block.
 BLOCK_WORDS = 128
+#: Slots that a task draws, about.
+SLOTS_IN_TASK = 1 << 17
 #: A source is repeated this often at most.
 MOST_PASSES = 3
 
@@ -81,7 +83,7 @@ def draw_blocks(plan: DataFrame, shard_blocks: int = 4096, seed: int = 7) -> Dat
     slots = (
         plan.filter("slots > 0")
         .withColumn("band", F.explode(F.expr("sequence(0L, (slots - 1) div 65536)")))
-        .repartition(F.col("source"), F.col("band"))
+        .repartition(max(1, total // SLOTS_IN_TASK), "source", "band")
         .withColumn("slot", F.explode(F.expr("sequence(band * 65536, least(slots, (band + 1) * 65536) - 1)")))
     )
     position = shuffled(F.col("first") + F.col("slot"), F.lit(total), F.lit(seed))
