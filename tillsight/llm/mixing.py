@@ -149,7 +149,8 @@ def mix_sources(
     keys = [F.coalesce("source", F.lit("")).alias("k"), F.col("source").isNull().alias("none")]
     pieces = (
         spans.select("*", *keys)
-        .join(taken.select("block", "times", "first_shard", *keys), ["k", "none", "block"])
+        # slots are made from a few rows of the plan, which Spark would take for a small table
+        .join(taken.select("block", "times", "first_shard", *keys).hint("merge"), ["k", "none", "block"])
         .select(
             "doc_id",
             "mark",
