@@ -17,6 +17,7 @@ from ..operators import (
     baskets,
     cleaning,
     cluster_metrics,
+    cohorts,
     exceptions,
     explore,
     kmeans,
@@ -46,6 +47,10 @@ def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
     return baskets.products_bought_together(_lines(spark, d))
 
 
+def cohort_retention(spark: SparkSession, d: str) -> DataFrame:
+    return cohorts.cohort_retention(_lines(spark, d))
+
+
 def read_transactions_csv(spark: SparkSession, d: str) -> DataFrame:
     """Write the text export as CSV files and read them back as typed lines."""
     path = scratch_path(spark, "transactions-csv")
@@ -387,6 +392,11 @@ def cluster_assignments(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(paths["assignments"])
 
 
+def segment_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Describe the clusters of the selected model (runs the selection job)."""
+    return segmentation.segment_profile(cluster_assignments(spark, d))
+
+
 def refresh_rfm_snapshot(spark: SparkSession, d: str) -> DataFrame:
     out = os.path.join(scratch_path(spark, "refresh_rfm_snapshot"), "rfm_snapshot")
     jobs.refresh_rfm_snapshot_job(_t(spark, d, "rfm_snapshot"), _lines(spark, d), out)
