@@ -14,20 +14,22 @@ from tillsight.llm.packing import pack_documents
 from tillsight.llm.secret_scan import masked, scan_secrets
 from tillsight.llm.shared import read_table, saved, tokenizer_file
 from tillsight.llm.simhash import near_duplicates
-from tillsight.llm.toxicity import fit_toxicity, score_toxicity, training_rows
+from tillsight.llm.toxicity import fit_toxicity, training_rows, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents scored as toxic by a model fitted to the labelled ones."""
     model = fit_toxicity(training_rows(docs, read_table(spark, folder, "labels")))
-    toxic = score_toxicity(docs, model).filter("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs, shingle=3, radius=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without an id can't be told apart, so they all stay.
+    """
+    kept = near_duplicates(docs, shingle=3, radius=3).filter("doc_id is null or doc_id = component_id")
+    return docs.join(kept.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

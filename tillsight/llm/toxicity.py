@@ -12,12 +12,12 @@ power, and only tokens with evidence are visited one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.shared import prepare_workers, text_words
@@ -236,6 +236,33 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     return ToxicityModel(weights, chain, _fit_score(found, np.array(labels, float)))
 
 
+def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A column function: a text's ``score`` and its toxic ``spans`` (start, end, probability)."""
+    shared = spark.sparkContext.broadcast(model)
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
+    result = pa.struct([("score", pa.float64()), ("spans", pa.list_(span))])
+
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
+        evidence = Evidence(model.weights)
+        for batch in batches:
+            found = [_score_text(text.as_py() or "", model, evidence) for text in batch]
+            yield pa.array([{"score": score, "spans": spans} for score, spans in found], result)
+
+    return F.arrow_udf(scored, "score double, spans array<struct<start:int,end:int,probability:double>>")
+
+
+def _score_text(text: str, model: ToxicityModel, evidence: Evidence) -> tuple[float, list[dict]]:
+    words = text.split()
+    places, values = _marked(words, evidence)
+    found = model.chain.marginals(places, values, len(words)) if len(places) else np.empty(0)
+    toxic = dict(zip(places[found >= 0.5].tolist(), found[found >= 0.5].tolist()))
+    at = enumerate(re.finditer(r"\S+", text)) if toxic else ()
+    return model.document(found), [
+        {"start": m.start(), "end": m.end(), "probability": toxic[i]} for i, m in at if i in toxic
+    ]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``spans`` (start, end, probability) of toxic words.
 
@@ -243,38 +270,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     evidence; null and repeated ids are kept; further columns are ignored.
     """
     prepare_workers(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
+    toxicity = toxicity_of(docs.sparkSession, model)
+    rows = docs.select(F.col("doc_id").cast("long"), toxicity(F.col("text").cast("string")).alias("found"))
+    return rows.select("doc_id", "found.score", "found.spans")
 
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        evidence = Evidence(model.weights)
-        for batch in batches:
-            scores, spans = [], []
-            for text in batch.column(1):
-                text = text.as_py() or ""
-                words = text.split()
-                places, values = _marked(words, evidence)
-                found = model.chain.marginals(places, values, len(words)) if len(places) else np.empty(0)
-                scores.append(model.document(found))
-                toxic = dict(zip(places[found >= 0.5].tolist(), found[found >= 0.5].tolist()))
-                spans.append(
-                    [
-                        {"start": m.start(), "end": m.end(), "probability": toxic[i]}
-                        for i, m in enumerate(re.finditer(r"\S+", text))
-                        if i in toxic
-                    ]
-                    if toxic
-                    else []
-                )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, spans_type)], ["doc_id", "score", "spans"]
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(
-        mapped, "doc_id long, score double, spans array<struct<start:int,end:int,probability:double>>"
-    )
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text where it lies, so null and repeated ids need no care.
+    """
+    prepare_workers(docs)
+    toxicity = toxicity_of(docs.sparkSession, model)
+    return docs.filter(toxicity(F.col("text").cast("string"))["score"] < threshold)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
