@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.shared import prepare_workers, text_words
+from tillsight.llm.shared import prepare_workers, saved, text_words
 
 #: Lengths of the word beginnings used as features besides the word itself.
 BEGINNINGS = (4, 5, 6)
@@ -196,8 +196,8 @@ def _fit_score(found: list[np.ndarray], toxic: np.ndarray) -> tuple[float, float
 def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_docs: int = CHAIN_DOCS) -> ToxicityModel:
     """Fit to rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows without a label are left out.
 
-    Evidence is counted over about ``evidence_docs`` documents and the chain fitted to
-    about ``chain_docs`` of them, chosen by a hash of their id.  Without toxic or without
+    Evidence is counted over about ``evidence_docs`` documents, copies once, and the chain
+    fitted to about ``chain_docs`` of them, chosen by a hash of their id.  Without toxic or without
     clean rows the model scores every text near the share of toxic rows.
     """
     rows = labelled.filter("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
@@ -205,17 +205,21 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     clean, bad = counts.get(0, 0), counts.get(1, 0)
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
     take = lambda n: place < int(1_000_000 * min(1.0, n / max(1, clean + bad)))
-    per_class = (
+    known = saved(
         rows.filter(take(evidence_docs))
-        .withColumn("words", text_words(F.col("text")))
-        .select("toxic", F.xxhash64(F.slice("words", 1, 3)).alias("head"), F.explode(_features(F.col("words"))).alias("feature"))
-        .distinct()  # copies of a document begin alike and count once
+        .withColumn("copy", F.xxhash64("text"))
+        .dropDuplicates(["toxic", "copy"])  # copies of a document count once
+        .select("toxic", _features(text_words(F.col("text"))).alias("features")),
+        "evidence",
+    )
+    distinct = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    per_class = (
+        known.select("toxic", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
         .filter("bad > 1")
     )
-    share = min(1.0, evidence_docs / max(1, clean + bad))
-    ratio = F.log((F.col("bad") + 0.5) / (bad * share + 1)) - F.log((F.col("clean") + 0.5) / (clean * share + 1))
+    ratio = F.log((F.col("bad") + 0.5) / (distinct.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (distinct.get(0, 0) + 1))
     doubt = 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = per_class.select("feature", (ratio - doubt).alias("weight")).filter(F.col("weight") >= STRONG)
     weights = {r["feature"]: r["weight"] for r in best.orderBy(F.desc("weight"), "feature").limit(FEATURES).collect()}
