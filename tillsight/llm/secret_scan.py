@@ -29,6 +29,16 @@ class SecretRule:
     shortest: int = 0
 
 
+#: A private key from its BEGIN line through its END line.  Without an END line it goes on over
+#: headers and long base64 runs, and one shorter run that ends them; runs may be quoted,
+#: indented or joined by escaped line ends.  Possessive repeats keep long texts off the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:[\s\\\"'+,;>#*|/]*+(?:(?:Proc-Type|DEK-Info):\s*+\S++|[A-Za-z0-9+/\\]{16,}+={0,2}))++"
+    r"(?:(?<!=)[\s\\\"'+,;>#*|/]++[A-Za-z0-9+/\\]{1,15}+={0,2}(?![^\s\"',;]))?)?)"
+)
+
 #: Order gives the rank of kinds with equal starts.
 RULES = (
     SecretRule(
@@ -39,7 +49,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
