@@ -24,7 +24,7 @@ from tillsight.llm.shared import prepare_workers, saved, text_words
 
 #: Lengths of the word beginnings used as features besides the word itself.
 BEGINNINGS = (4, 5, 6)
-#: Labelled documents that the word evidence is counted over, and that the chain is fitted to.
+#: Labelled documents of each class that the word evidence is counted over, and that the chain is fitted to.
 EVIDENCE_DOCS, CHAIN_DOCS = 8_000, 500
 #: Words in a passage that the chain is fitted to.
 PASSAGE = 256
@@ -162,14 +162,16 @@ def _marked(words: list[str], evidence: Evidence) -> tuple[np.ndarray, np.ndarra
     return places, values[places]
 
 
-def _fit_chain(sample: list[tuple]) -> Chain:
-    """Gradient ascent on the penalised log-likelihood of the labelled tokens."""
-    docs = Labelled(sample)
+def _fit_chain(sample: list[tuple], shares: np.ndarray) -> Chain:
+    """Gradient ascent on the penalised log-likelihood of the labelled tokens, passages weighted by ``shares``."""
+    order = sorted(range(len(sample)), key=lambda i: -len(sample[i][0]))
+    docs, shares = Labelled([sample[i] for i in order]), shares[order]
 
     def loss(x: np.ndarray) -> float:
         chain = Chain(*x)
-        total = chain.log_sums(docs).sum() - sum(chain.path_score(p, e, t) for p, e, _, t in docs.sample if t.any())
-        return total / max(1, len(sample)) + 0.005 * float(x @ x)
+        total = shares @ chain.log_sums(docs)
+        total -= sum(w * chain.path_score(p, e, t) for w, (p, e, _, t) in zip(shares, docs.sample) if t.any())
+        return total / shares.sum() + 0.005 * float(x @ x)
 
     x, rate = np.array([1.0, -1.0, -2.0, 0.0, 0.0]), 1.0
     now = loss(x)
@@ -183,28 +185,33 @@ def _fit_chain(sample: list[tuple]) -> Chain:
     return Chain(*x)
 
 
-def _fit_score(found: list[np.ndarray], toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression of the document label on the sum and maximum of the marginals."""
+def _fit_score(found: list[np.ndarray], toxic: np.ndarray, shares: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of the label on the sum and maximum of the marginals, documents weighted by ``shares``."""
     x = np.array([[1.0, np.log1p(f.sum()), f.max(initial=0.0)] for f in found])
     w = np.zeros(3)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.05 * np.eye(3), x.T @ (p - toxic) + 0.05 * w)
+        w -= np.linalg.solve((x.T * (shares * p * (1 - p))) @ x + 0.05 * np.eye(3), x.T @ (shares * (p - toxic)) + 0.05 * w)
     return tuple(float(v) for v in w)
 
 
 def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_docs: int = CHAIN_DOCS) -> ToxicityModel:
     """Fit to rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows without a label are left out.
 
-    Evidence is counted over about ``evidence_docs`` documents, copies once, and the chain
-    fitted to about ``chain_docs`` of them, chosen by a hash of their id.  Without toxic or without
-    clean rows the model scores every text near the share of toxic rows.
+    Evidence is counted over about ``evidence_docs`` documents of each class, copies once,
+    and the chain fitted to about ``chain_docs`` of each, chosen by a hash of their id and
+    weighted back to the classes' true shares.  Without toxic or without clean rows the
+    model scores every text near the share of toxic rows.
     """
     rows = labelled.filter("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     clean, bad = counts.get(0, 0), counts.get(1, 0)
-    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
-    take = lambda n: place < int(1_000_000 * min(1.0, n / max(1, clean + bad)))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000_000))
+    part = lambda n, size: F.lit(int(1_000_000_000 * min(1.0, n / max(1, size))))
+    take = lambda n: place < F.when(F.col("toxic") == 1, part(n, bad)).otherwise(part(n, clean))
+    ids = rows.filter(take(max(evidence_docs, chain_docs))).select(F.col("doc_id").alias("drawn_id")).distinct()
+    # a short list of ids reaches the texts before any other join moves them
+    rows = rows.join(F.broadcast(saved(ids, "drawn")), F.col("doc_id").eqNullSafe(F.col("drawn_id")), "left_semi")
     known = saved(
         rows.filter(take(evidence_docs))
         .withColumn("copy", F.xxhash64("text"))
@@ -224,20 +231,25 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     best = per_class.select("feature", (ratio - doubt).alias("weight")).filter(F.col("weight") >= STRONG)
     weights = {r["feature"]: r["weight"] for r in best.orderBy(F.desc("weight"), "feature").limit(FEATURES).collect()}
 
-    evidence, passages, whole, labels = Evidence(weights), [], [], []
+    evidence, passages, whole, labels, parts = Evidence(weights), [], [], [], []
     for row in rows.filter(take(chain_docs)).toLocalIterator():
         words = (row["text"] or "").split()
         whole.append((*_marked(words, evidence), len(words)))
         labels.append(row["toxic"])
+        parts.append(-(-len(words) // PASSAGE))
         for at in range(0, len(words), PASSAGE):
             part = words[at : at + PASSAGE]
             places, values = _marked(part, evidence)
             passages.append((places, values, len(part), np.full(len(places), row["toxic"] == 1)))
     if not passages:
         return ToxicityModel(weights, Chain(), (-3.0, 0.0, 0.0))
-    chain = _fit_chain(passages)
+    toxic = np.array(labels, float)
+    drawn = np.where(toxic == 1, toxic.sum(), len(toxic) - toxic.sum())
+    shares = np.where(toxic == 1, bad, clean) / drawn
+    shares *= len(shares) / shares.sum()
+    chain = _fit_chain(passages, np.repeat(shares, parts))
     found = [chain.marginals(*doc) for doc in whole]
-    return ToxicityModel(weights, chain, _fit_score(found, np.array(labels, float)))
+    return ToxicityModel(weights, chain, _fit_score(found, toxic, shares))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
