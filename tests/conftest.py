@@ -3,16 +3,10 @@ import tempfile
 
 import pytest
 
+from helpers import data_root
 from tillsight.session import local_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tillsight-tests-")

@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLES = [
     "invoice_lines",
@@ -20,6 +21,14 @@ TABLES = [
 ]
 
 
+def data_root() -> str:
+    """The folder of test tables; a test that needs it is skipped where none is named."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:

@@ -4,11 +4,10 @@ import os
 
 import pytest
 
+from helpers import data_root
 from tillsight.operators import explore, rfm
 from tillsight.sources.tables import invoice_lines
 
-from conftest import data_root
-
 
 def _executed(df) -> str:
     df.collect()
