@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.line_dedup import dedup_lines
 from tillsight.llm.mixing import words_taken
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.personal_data import find_personal_data
@@ -96,3 +97,12 @@ def secret_spans_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_by_inner_product(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once lines found in five documents stay in one of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return dedup_lines(docs, min_chars=40, min_docs=5).select(
+        "doc_id", F.col("line_counts.total").alias("n_lines"), F.col("line_counts.dropped").alias("n_dropped"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
