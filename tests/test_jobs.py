@@ -63,20 +63,6 @@ def test_build_rfm_job(spark, sf_dir):
     assert scored.filter(~F.col("r_score").between(1, 5)).count() == 0
 
 
-def test_refresh_snapshot_is_idempotent(spark, sf_dir):
-    lines = invoice_lines(spark, sf_dir)
-    snap = read_table(spark, sf_dir, "rfm_snapshot")
-    once = jobs.refreshed_snapshot(snap, lines)
-    out = os.path.join(_out(), "snap")
-    jobs.write_table(once, out)
-    twice = jobs.refreshed_snapshot(spark.read.parquet(out), lines)
-    assert _rows(once) == _rows(twice)
-    assert once.select("customer_id").distinct().count() == once.count()
-    fresh = rfm.customer_rfm(lines).count()
-    kept = snap.join(rfm.customer_rfm(lines).select("customer_id"), "customer_id", "left_anti").count()
-    assert once.count() == fresh + kept
-
-
 def test_exploration_job_writes_every_question(spark, sf_dir):
     index = jobs.explore_retail_questions_job(invoice_lines(spark, sf_dir), _out()).collect()
     assert {r.question for r in index} == {f"Q0{i}" for i in range(1, 8)}

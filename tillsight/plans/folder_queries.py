@@ -23,6 +23,7 @@ from ..operators import (
     kmeans,
     model_logs,
     quality,
+    returns,
     rfm,
     scaling,
     segmentation,
@@ -30,9 +31,10 @@ from ..operators import (
 )
 from ..session import scratch_path
 from ..sources.tables import invoice_lines, read_table, table_path
+from ..sources.versioned import VersionedTable
 from ..sources.text_export import read_transactions_csv as read_csv_lines, typed_invoice_lines
 from ..streaming import invoice_stream
-from . import jobs
+from . import jobs, snapshots
 
 
 def _lines(spark, d):
@@ -47,6 +49,14 @@ def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
     return baskets.products_bought_together(_lines(spark, d))
 
 
+def match_returns(spark: SparkSession, d: str) -> DataFrame:
+    return returns.match_returns(_lines(spark, d))
+
+
+def net_customer_spend(spark: SparkSession, d: str) -> DataFrame:
+    return returns.net_customer_spend(_lines(spark, d))
+
+
 def cohort_retention(spark: SparkSession, d: str) -> DataFrame:
     return cohorts.cohort_retention(_lines(spark, d))
 
@@ -397,10 +407,24 @@ def segment_profile(spark: SparkSession, d: str) -> DataFrame:
     return segmentation.segment_profile(cluster_assignments(spark, d))
 
 
+def _stored_snapshot(spark: SparkSession, d: str, name: str) -> VersionedTable:
+    table = VersionedTable(spark, scratch_path(spark, name))
+    snapshots.start_snapshot(table, _t(spark, d, "rfm_snapshot"))
+    return table
+
+
 def refresh_rfm_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    out = os.path.join(scratch_path(spark, "refresh_rfm_snapshot"), "rfm_snapshot")
-    jobs.refresh_rfm_snapshot_job(_t(spark, d, "rfm_snapshot"), _lines(spark, d), out)
-    return spark.read.parquet(out)
+    """Store the snapshot, refresh it in place and return what the table then holds."""
+    table = _stored_snapshot(spark, d, "refresh_rfm_snapshot")
+    snapshots.refresh_snapshot(table, _lines(spark, d))
+    return table.read()
+
+
+def snapshot_history(spark: SparkSession, d: str) -> DataFrame:
+    """Refresh the stored snapshot month by month since it was taken; what changed in each version."""
+    table = _stored_snapshot(spark, d, "snapshot_history")
+    snapshots.refresh_by_month(table, _lines(spark, d), since="2023-07")
+    return snapshots.snapshot_history(table)
 
 
 def verify_readback(spark: SparkSession, d: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""End-to-end jobs: cleaning, text ingest, RFM build, exploration, model selection, snapshot refresh.
+"""End-to-end jobs: cleaning, text ingest, RFM build, exploration, model selection.
 
 Each job reads its inputs as DataFrames, writes its tables as parquet under
 an output folder given by the caller, checks what must hold, and returns
@@ -15,7 +15,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.predicates import wall_clock
 from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segmentation
 from ..operators.cluster_metrics import cluster_review
 from ..session import checkpoint_table, materialize
@@ -206,41 +205,6 @@ def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[
     return paths, sel
 
 
-# ---------------------------------------------------------------- snapshot refresh
-def upsert_by_key(base: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``base`` whose key is not in ``updates``, plus every row of ``updates``.
-
-    A left anti join and a union: both sides are shuffled once by the key
-    (or the update keys are broadcast when small), and no row of ``base`` is
-    rewritten unless its key is updated.
-    """
-    return base.join(updates.select(*key), key, "left_anti").unionByName(updates)
-
-
-def refreshed_snapshot(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
-    """Recomputed customers replace their snapshot rows; every other snapshot row is kept.
-
-    A keyed replace: ``snapshot LEFT ANTI JOIN new`` plus ``new``.  Running it
-    again on its own output gives the same table.
-    """
-    customers, reference = rfm.build_customer_rfm(lines)
-    new = customers.select(
-        "customer_id", "last_purchase_date", "frequency",
-        F.col("monetary").cast("decimal(38,4)").alias("monetary"),
-        wall_clock(reference).alias("snapshot_date"),
-    )
-    old = snapshot.select(
-        "customer_id", "last_purchase_date", "frequency",
-        F.col("monetary").cast("decimal(38,4)").alias("monetary"), "snapshot_date",
-    )
-    return upsert_by_key(old, new, ["customer_id"])
-
-
-def refresh_rfm_snapshot_job(snapshot: DataFrame, lines: DataFrame, out_path: str) -> str:
-    """Write the merged snapshot to ``out_path``, the table's new current version."""
-    return write_table(materialize(refreshed_snapshot(snapshot, lines)), out_path)
-
-
 # ---------------------------------------------------------------- read-back
 def verify_readback(spark: SparkSession, outputs: dict[str, str], expected_rows: dict[str, int] | None = None) -> DataFrame:
     """Re-read each written table: readable, rows, columns and PASS / FAIL."""
