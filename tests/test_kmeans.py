@@ -65,3 +65,23 @@ def test_ari_ignores_relabelling(spark):
     rows = [(str(i), "C", 3, s, (c + s) % 3) for s in (0, 1) for i, c in enumerate([0, 0, 1, 1, 2, 2, 2])]
     lab = spark.createDataFrame(rows, "customer_id string, candidate string, k long, seed long, cluster_id long")
     assert all(r.ari == pytest.approx(1.0) for r in adjusted_rand(lab).collect())
+
+
+def test_centres_are_means_for_every_k_also_beyond_the_sample(spark, sf_dir, monkeypatch):
+    """Started on a few points, a fit still ends at the means of all points."""
+    monkeypatch.setattr(kmeans, "SAMPLE", 60)
+    prepared = kmeans.prepare_points(read_table(spark, sf_dir, "segment_points"))
+    models = kmeans.fit_models(prepared, [("LOG_STANDARD", k, 42) for k in range(2, 11)], n_init=3)
+    x = prepared.filter("candidate = 'LOG_STANDARD'").toPandas()[kmeans.XYZ].to_numpy()
+    assert len(models) == 9
+    for model in models:
+        nearest = ((x[:, None] - model.centres) ** 2).sum(2).argmin(1)
+        means = np.stack([x[nearest == c].mean(0) for c in range(model.k)])
+        assert np.allclose(means, model.centres, rtol=1e-9, atol=1e-12)
+
+
+def test_fewer_points_than_clusters(spark):
+    rows = [(str(i), "C", float(i % 2), 0.0, 0.0) for i in range(6)]  # made up: two different points
+    points = spark.createDataFrame(rows, "customer_id string, candidate string, " + ", ".join(f"{c} double" for c in kmeans.XYZ))
+    fitted = kmeans.fit_models(kmeans.prepare_points(points), [("C", 4, 1), ("D", 2, 1)], n_init=2)
+    assert [m.candidate for m in fitted] == ["C"] and fitted[0].inertia == 0

@@ -26,6 +26,7 @@ from ..operators import (
     returns,
     rfm,
     scaling,
+    segment_model,
     segmentation,
     silhouette,
 )
@@ -407,6 +408,15 @@ def segment_profile(spark: SparkSession, d: str) -> DataFrame:
     return segmentation.segment_profile(cluster_assignments(spark, d))
 
 
+def customer_segment_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Each customer's cluster before July 2023 and now, under the model selected now."""
+    lines = _lines(spark, d)
+    paths, _sel = jobs.select_segmentation_model_job(lines, scratch_path(spark, "customer_segment_drift"))
+    model = segment_model.load(spark, paths["segment_model"])
+    before = lines.filter("invoice_date < timestamp_ntz'2023-07-01'")
+    return segment_model.segment_drift(model, rfm.customer_rfm(before), rfm.customer_rfm(lines))
+
+
 def _stored_snapshot(spark: SparkSession, d: str, name: str) -> VersionedTable:
     table = VersionedTable(spark, scratch_path(spark, name))
     snapshots.start_snapshot(table, _t(spark, d, "rfm_snapshot"))

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segmentation
+from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segment_model, segmentation
 from ..operators.cluster_metrics import cluster_review
 from ..session import checkpoint_table, materialize
 from ..sources.tables import INVOICE_COLUMNS
@@ -194,6 +194,7 @@ def select_segmentation_model_job(lines: DataFrame, out_dir: str) -> tuple[dict[
         "selection": write_table(segmentation.selection_table(sel), _out(out_dir, "selection")),
         "cluster_review": write_table(cluster_review(review_labels, lines, customers), _out(out_dir, "cluster_review")),
         "assignments": write_table(materialize(assigned), _out(out_dir, "assignments")),
+        "segment_model": segment_model.save(segment_model.selected(sel, customers), lines.sparkSession, _out(out_dir, "segment_model")),
         "final_model": write_table(
             segmentation.model_logs.final_model_config(sel.sweep.grid_runs, sel.stability.agreement),
             _out(out_dir, "final_model"),
