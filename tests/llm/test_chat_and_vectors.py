@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillsight.llm import chat_format, vector_search
@@ -47,3 +48,22 @@ def test_nearest_vectors_match_brute_force(spark):
         assert found.sort_values("rank").vec_id.tolist() == best
     few = vector_search.nearest_by_inner_product(table.filter("vec_id < 3"), F.col("vec_id") == 0, 5)
     assert few.count() == 2
+
+
+@pytest.mark.parametrize("factor", [1.0, 1e18])
+def test_ties_go_to_smaller_ids_and_a_huge_vector_blurs_nothing(spark, factor):
+    draw = np.random.default_rng(2)
+    x = draw.integers(0, 2, (700, 12)).astype(float)
+    x[x.sum(1) == 0, 0] = 1
+    x[13] *= factor
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_by_inner_product(table, F.col("vec_id") % 20 == 0, 5, shard_rows=300).toPandas()
+    for query, found in got.groupby("query_id"):
+        best = [i for i in np.lexsort((np.arange(700), -(x @ x[query]))) if i != query][:5]
+        assert found.sort_values("rank").vec_id.tolist() == best
+
+
+def test_vectors_of_different_length_are_an_error(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="between 1 and 2"):
+        vector_search.nearest_by_inner_product(table, F.col("vec_id") == 1)

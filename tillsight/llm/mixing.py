@@ -100,27 +100,30 @@ def draw_blocks(plan: DataFrame, shard_blocks: int = 4096, seed: int = 7) -> Dat
 def located(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``size`` and ``start``: words of the same source before the document.
 
+    Rows equal in id, source and text are told apart by ``copy``.
     Sources are laid out bucket by bucket, so that a large one is spread over tasks.
     """
     sized = saved(
         docs.select(
             F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text")).alias("size"),
             F.xxhash64("doc_id", "source", "text").alias("mark"),
-        ).dropDuplicates(["doc_id", "source", "mark"]),
+        )
+        .groupBy("doc_id", "source", "mark", "size").agg(F.count("*").alias("copies"))
+        .select("doc_id", "source", "mark", "size", F.explode(F.expr("sequence(1L, copies)")).alias("copy")),
         "sized",
     )
     buckets = square_root_buckets(sized.count())
-    sized = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "mark"), F.lit(buckets)))
+    sized = sized.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "mark", "copy"), F.lit(buckets)))
     upto = Window.partitionBy("source").orderBy("bucket")
     before = (
         sized.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
         .select(F.col("source").alias("s"), F.col("bucket").alias("b"), (F.sum("n").over(upto) - F.col("n")).alias("shift"))
     )
-    inside = Window.partitionBy("source", "bucket").orderBy("doc_id", "mark").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("doc_id", "mark", "copy").rowsBetween(Window.unboundedPreceding, 0)
     return (
         sized.withColumn("start", F.sum("size").over(inside) - F.col("size"))
         .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-        .select("doc_id", "source", "size", "mark", (F.col("start") + F.col("shift")).alias("start"))
+        .select("doc_id", "source", "size", "mark", "copy", (F.col("start") + F.col("shift")).alias("start"))
     )
 
 
@@ -130,11 +133,11 @@ def mix_sources(
     """Choose blocks of words so that sources meet their weights.
 
     Returns the located documents, the plan per source, and the pieces of documents
-    in the mix: ``doc_id``, ``mark`` (hash of id and text), ``from`` and ``to``
+    in the mix: ``doc_id``, ``mark`` and ``copy`` (hash of id and text, number among equal rows), ``from`` and ``to``
     (words of the document), ``times`` (how often the mix takes them) and
     ``first_shard`` (the first output shard with them).  Null and blank texts have no
-    words and give no piece; a null source counts as a source; rows repeated in id,
-    source and text count as one document; an empty table gives empty results.
+    words and give no piece; a null source counts as a source; repeated rows are
+    documents of their own; an empty table gives empty results.
     """
     placed = saved(located(docs), "located")
     plan = source_plan(placed, weights, block_words)
@@ -154,6 +157,7 @@ def mix_sources(
         .select(
             "doc_id",
             "mark",
+            "copy",
             F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)).alias("from"),
             F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("to"),
             "times",
@@ -166,12 +170,12 @@ def mix_sources(
 def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Per document its ``size``, its source's size and target, and the words ``taken`` by the mix."""
     placed, plan, pieces = mix_sources(docs, weights)
-    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("mark").alias("m")).agg(
+    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("mark").alias("m"), F.col("copy").alias("c")).agg(
         F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken"), F.min("first_shard").alias("first_shard")
     )
     sources = plan.select(F.col("source").alias("s"), "source_size", "target")
     return (
-        placed.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m")), "left")
+        placed.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m")) & (F.col("copy") == F.col("c")), "left")
         .join(sources, F.col("source").eqNullSafe(F.col("s")), "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_shard")
     )
@@ -186,28 +190,30 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     _, _, pieces = mix_sources(docs, weights)
     chosen = (
         pieces.withColumn("pass", F.explode(F.expr("sequence(1, cast(times as int))")))
-        .groupBy("doc_id", "mark", "pass")
+        .groupBy("doc_id", "mark", "copy", "pass")
         .agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts"), F.sum(F.expr("to - from")).alias("n"))
-        .groupBy(F.col("doc_id").alias("taken_id"), F.col("mark").alias("taken_mark"))
+        .groupBy("doc_id", "mark", "copy")
         .agg(F.collect_list(F.struct("parts", "n")).alias("passes"))
     )
+    # the documents' own columns stay together, so that none can clash with those made here
     ids = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text")]
-    marked = docs.withColumn("text_mark", F.xxhash64(*ids)).dropDuplicates(["doc_id", "text_mark"])
-    spaced = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    marked = docs.select(F.struct("*").alias("doc"), ids[0].alias("own_id"), F.xxhash64(*ids).alias("own_mark"))
+    marked = marked.dropDuplicates(["own_id", "own_mark"])  # what a copy gives is taken from the row that stays
+    spaced = F.regexp_extract_all("doc.text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     part = F.array_join(
         F.flatten(
             F.transform("take.parts", lambda p: F.slice("spaced", (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")))
         ),
         "",
     )
-    text = F.when(F.col("take.n") == F.col("words"), F.col("text")).otherwise(part)
     rows = (
-        marked.join(chosen, (F.col("doc_id").eqNullSafe(F.col("taken_id"))) & (F.col("text_mark") == F.col("taken_mark")))
+        marked.join(chosen, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_mark") == F.col("mark")))
         .withColumn("spaced", spaced)
         .withColumn("words", F.size("spaced"))
         .withColumn("take", F.explode("passes"))
-        .withColumn("text", text)
+        .withColumn("mixed_text", F.when(F.col("take.n") == F.col("words"), F.col("doc.text")).otherwise(part))
+    )
+    replaced = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text")}
+    return rows.select(
+        *[replaced.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema.fields]
     )
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import astuple, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,18 +98,18 @@ def scan_secrets(
 ) -> DataFrame:
     """``versions`` (any columns, with ``text``) and the ``spans`` of secrets in each text.
 
+    A column ``spans`` or ``blob_sha256`` of ``versions`` is replaced or left out.
     ``ledger_path`` names the ledger of earlier runs, to which this run's scans are
-    added; without one a fresh ledger is written to the shared scratch folder.  Null
+    added, or where to start one; without one a fresh ledger is written to the shared scratch folder.  Null
     texts count as empty, and empty texts have no spans.  Rows repeated in content are
     scanned once and all get the findings.
     """
     spark, version = versions.sparkSession, rule_version(rules)
-    blobs = versions.withColumn("blob_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    blobs = versions.drop("spans").withColumn("blob_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     unseen = blobs.select("blob_sha256", F.coalesce("text", F.lit("")).alias("text"))
     schema = f"blob_sha256 string, spans {SPANS}, rule_version string"
     if ledger_path:
-        known = spark.read.schema(schema).parquet(ledger_path).filter(F.col("rule_version") == version)
-        unseen = unseen.join(known.select("blob_sha256"), "blob_sha256", "left_anti")
+        unseen = _not_in_ledger(unseen, ledger_path, schema, version)
     ledger_path = ledger_path or scratch_path(spark, "secret-ledger")
     (
         unseen.dropDuplicates(["blob_sha256"])
@@ -122,6 +123,17 @@ def scan_secrets(
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
+def _not_in_ledger(blobs: DataFrame, path: str, schema: str, version: str) -> DataFrame:
+    """Blobs that these rules haven't scanned yet: all of them, if there is no ledger."""
+    try:
+        known = blobs.sparkSession.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return blobs
+    return blobs.join(known.filter(F.col("rule_version") == version).select("blob_sha256"), "blob_sha256", "left_anti")
+
+
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with each span replaced by ``mask``; overlapping spans become one."""
     def step(state: Column, s: Column) -> Column:

@@ -1,7 +1,8 @@
 """Deal documents into shards that each match the mixture of sources.
 
 Rows of a source are put in a seeded random order; a row's place in it as a fraction
-of the source is its position in the whole.  Sorted by that fraction the sources
+of the source is its position in the whole, at a random point of the row's own interval,
+so that many sources with few rows spread as well.  Sorted by that fraction the sources
 interleave in proportion, and cutting the order into equal runs gives the shards.
 Places are found bucket by bucket, so no source and no shard is ordered in one task.
 """
@@ -60,8 +61,9 @@ def interleaved_shards(docs: DataFrame, shards: int = 40, seed: int = 11) -> Dat
     by_hash = F.expr(f"random * {buckets} div {_RANGE}")
     ranked = _numbered(rows, ["source"], by_hash, ["random", "doc_id", "text_crc32"], "rank")
     sizes = rows.groupBy(F.col("source").alias("s")).agg(F.count("*").alias("rows_of_source"))
+    within = F.pmod(F.xxhash64(F.lit(seed), "random", "doc_id"), F.lit(_RANGE)) / _RANGE
     placed = ranked.join(sizes, F.col("source").eqNullSafe(F.col("s"))).withColumn(
-        "fraction", (F.col("rank") + 0.5) / F.col("rows_of_source")
+        "fraction", (F.col("rank") + within) / F.col("rows_of_source")
     )
     by_fraction = F.floor(F.col("fraction") * buckets)
     order = ["fraction", "random", "source", "doc_id", "text_crc32"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from struct import pack
 
+
 class WordEncoder(dict):
     """Encode texts with a lower-casing byte-level tokenizer that never joins text across blanks.
 
@@ -26,7 +27,7 @@ class WordEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         """Encode a new piece; a lower-case Latin word goes straight to the merges."""
-        if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalpha():
+        if len(piece) > 1 and piece[-1] in ".," and piece[-2].lower()[-1].isalpha():  # not so after a combining mark
             ids = self[piece[:-1]] + self[piece[-1]]
         elif piece.isalpha() and piece.islower() and (piece.isascii() or max(piece) < "\u0100"):
             merged = self.merge(piece if piece.isascii() else piece.translate(self.as_bytes))

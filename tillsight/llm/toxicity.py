@@ -2,8 +2,9 @@
 
 Words and word beginnings that labelled toxic documents use far more often than
 clean ones give a token its evidence.  A two-tag chain (clean, toxic) is fitted to
-labelled tokens: those with evidence in toxic documents are toxic, all others clean.  Forward-backward marginals then tag the tokens of any text, and their sum and
-maximum give the document's score.
+labelled tokens: those with evidence in toxic documents are toxic, all others clean.
+Forward-backward marginals then tag the tokens of any text, and their sum and maximum
+give the document's score.
 
 Tokens without evidence share one transfer matrix, so a run of them is one matrix
 power, and only tokens with evidence are visited one by one.
@@ -28,8 +29,6 @@ BEGINNINGS = (4, 5, 6)
 EVIDENCE_DOCS, CHAIN_DOCS = 8_000, 500
 #: Words in a passage that the chain is fitted to.
 PASSAGE = 256
-#: Features kept, the ones with the most evidence.
-FEATURES = 50_000
 #: Evidence from which a word or beginning is a feature, and marks tokens of toxic documents as toxic.
 STRONG = 1.0
 EDGES = ".,;:!?\"'()[]{}*#$%&|<>-"
@@ -134,12 +133,13 @@ class Chain:
         last = gaps[np.arange(len(gaps)), docs.marks].sum(2)
         return sums + np.log((forward * last).sum(1))
 
-    def path_score(self, places: np.ndarray, evidence: np.ndarray, toxic: np.ndarray) -> float:
+    def path_score(self, places: np.ndarray, evidence: np.ndarray, tokens: int, toxic: np.ndarray) -> float:
         """Score of the labelled tags; tokens without evidence are clean."""
-        at, up = places[toxic], evidence[toxic]
+        at, lift = places[toxic], np.minimum(self.evidence * evidence[toxic] + self.bias, 50.0)
         stays = int((np.diff(at) == 1).sum())
-        first = len(at) - stays
-        return float((self.evidence * up + self.bias).sum() + first * (self.enter + self.leave) + stays * self.stay)
+        entered = len(at) - stays
+        left = entered - int(len(at) > 0 and at[-1] == tokens - 1)  # nothing follows the last token
+        return float(lift.sum() + entered * self.enter + left * self.leave + stays * self.stay)
 
 
 @dataclass
@@ -170,7 +170,7 @@ def _fit_chain(sample: list[tuple], shares: np.ndarray) -> Chain:
     def loss(x: np.ndarray) -> float:
         chain = Chain(*x)
         total = shares @ chain.log_sums(docs)
-        total -= sum(w * chain.path_score(p, e, t) for w, (p, e, _, t) in zip(shares, docs.sample) if t.any())
+        total -= sum(w * chain.path_score(p, e, n, t) for w, (p, e, n, t) in zip(shares, docs.sample) if t.any())
         return total / shares.sum() + 0.005 * float(x @ x)
 
     x, rate = np.array([1.0, -1.0, -2.0, 0.0, 0.0]), 1.0
@@ -229,7 +229,7 @@ def fit_toxicity(labelled: DataFrame, evidence_docs: int = EVIDENCE_DOCS, chain_
     ratio = F.log((F.col("bad") + 0.5) / (distinct.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (distinct.get(0, 0) + 1))
     doubt = 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("clean") + 0.5))
     best = per_class.select("feature", (ratio - doubt).alias("weight")).filter(F.col("weight") >= STRONG)
-    weights = {r["feature"]: r["weight"] for r in best.orderBy(F.desc("weight"), "feature").limit(FEATURES).collect()}
+    weights = {r["feature"]: r["weight"] for r in best.collect()}  # bounded by the documents drawn
 
     evidence, passages, whole, labels, parts = Evidence(weights), [], [], [], []
     for row in rows.filter(take(chain_docs)).toLocalIterator():

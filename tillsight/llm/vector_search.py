@@ -20,6 +20,8 @@ from tillsight.llm.shared import prepare_workers, saved
 
 #: Vectors in a shard, queries in a block, vectors in a leaf.
 SHARD_ROWS, QUERY_ROWS, LEAF = 8192, 4096, 256
+#: Vectors so many times longer than a shard's median would blur the distances of all others.
+LONG = 100
 
 
 @dataclass
@@ -48,36 +50,62 @@ def build_tree(points: np.ndarray, rows: np.ndarray) -> Node:
 
 
 class Search:
-    """The nearest ``k`` rows of one shard for a block of queries."""
+    """The ``k`` rows of one shard with the largest inner products, for a block of queries.
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
-        self.points, self.queries, self.k, self.factor = points, queries, k, factor
+    Of equal products the earlier row wins.  ``length`` is that of all lifted points.
+    """
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray, k: int, factor: float):
+        self.vectors, self.queries, self.k, self.factor = vectors, queries, k, factor
         self.rows = np.full((len(queries), k), -1)
-        self.distance = np.full((len(queries), k), np.inf)
-
-    def leaf(self, node: Node, active: np.ndarray) -> None:
-        """Compare the active queries with all rows of a leaf."""
-        q, p = self.queries[active], self.points[node.rows]
-        gap = (q**2).sum(1)[:, None] + (p**2).sum(1)[None] - 2 * (q @ p.T)
-        all_rows = np.concatenate([self.rows[active], np.tile(node.rows, (len(active), 1))], 1)
-        all_gaps = np.concatenate([self.distance[active], np.sqrt(np.maximum(gap, 0))], 1)
-        best = np.argpartition(all_gaps, self.k - 1, axis=1)[:, : self.k]
-        self.rows[active] = np.take_along_axis(all_rows, best, 1)
-        self.distance[active] = np.take_along_axis(all_gaps, best, 1)
+        self.score = np.full((len(queries), k), -np.inf)
+
+    def run(self) -> None:
+        """Compare very long vectors one by one, and find the others through a tree."""
+        size = np.linalg.norm(self.vectors, axis=1)
+        usual = size <= LONG * np.median(size)
+        self.compare(np.flatnonzero(~usual), np.arange(len(self.queries)))
+        self.length = size[usual].max()
+        extra = np.sqrt(np.maximum(self.length**2 - np.where(usual, size, 0) ** 2, 0))
+        self.points = np.column_stack([self.vectors, extra])
+        scaled = self.queries / np.abs(self.queries).max(1, keepdims=True)
+        self.unit = np.linalg.norm(scaled, axis=1) * np.abs(self.queries).max(1)
+        lifted = scaled / np.linalg.norm(scaled, axis=1, keepdims=True) * self.length
+        self.lifted = np.column_stack([lifted, np.zeros(len(lifted))])
+        self.visit(build_tree(self.points, np.flatnonzero(usual)), np.arange(len(self.queries)))
+
+    def compare(self, rows: np.ndarray, active: np.ndarray) -> None:
+        """Put the active queries' best rows together with these ones."""
+        if not len(rows):
+            return
+        score = np.concatenate([self.score[active], self.queries[active] @ self.vectors[rows].T], 1)
+        every = np.concatenate([self.rows[active], np.tile(rows, (len(active), 1))], 1)
+        least = -np.partition(-score, self.k - 1, axis=1)[:, self.k - 1 : self.k]
+        chosen = score >= least
+        tied = np.flatnonzero(chosen.sum(1) > self.k)  # more rows than places reach the last score
+        order = np.lexsort((every[tied], -score[tied]), axis=1)[:, : self.k]
+        chosen[tied] = False
+        chosen[tied[:, None], order] = True
+        self.score[active] = score[chosen].reshape(-1, self.k)
+        self.rows[active] = every[chosen].reshape(-1, self.k)
+
+    def reach(self, active: np.ndarray) -> np.ndarray:
+        """Distance within which a point can still match the last of the best scores."""
+        cosine = self.score[active].min(1) / self.unit[active] / self.length
+        return self.length * (self.factor * np.sqrt(np.maximum(2 - 2 * cosine, 0)) + 1e-6)
 
     def visit(self, node: Node, active: np.ndarray) -> None:
         """Nearer side first; the other side only where the ball around the query reaches it."""
         if not len(active):
             return
         if node.inner is None:
-            self.leaf(node, active)
+            self.compare(node.rows, active)
             return
-        away = np.linalg.norm(self.queries[active] - self.points[node.point], axis=1) - node.radius
+        away = np.linalg.norm(self.lifted[active] - self.points[node.point], axis=1) - node.radius
         inside = away <= 0
         for side, first, second in ((inside, node.inner, node.outer), (~inside, node.outer, node.inner)):
             self.visit(first, active[side])
-            reach = self.factor * self.distance[active[side]].max(1) + 1e-9
-            self.visit(second, active[side][np.abs(away[side]) <= reach])
+            self.visit(second, active[side][np.abs(away[side]) <= self.reach(active[side])])
 
 
 def _usable(vector: Column) -> Column:
@@ -94,8 +122,8 @@ def nearest_by_inner_product(
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the queries.  A row
     isn't its own neighbour, ties go to the smaller id, and with fewer than ``k`` others
     all are returned.  Vectors that are null, zero or hold null or non-finite components
-    take no part.  Rows repeated in id are each a candidate.  All vectors must be equally
-    long.  An empty table gives no rows.
+    take no part.  Rows repeated in id are each a candidate.  Vectors of different length
+    are an error.  An empty table gives no rows.
     """
     prepare_workers(vectors)
     doubles = F.col("embedding").cast("array<double>")
@@ -105,8 +133,9 @@ def nearest_by_inner_product(
     same = Window.partitionBy("embedding").orderBy("vec_id")
     ids = rows.select("embedding", "vec_id").withColumn("n", F.row_number().over(same)).filter(F.col("n") <= k + 1)
     distinct = saved(ids.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
-    length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
-    count, longest = distinct.select(F.count("*"), F.max(length)).first()
+    count, shortest, longest = distinct.select(F.count("*"), F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have between {shortest} and {longest} components; all need the same number")
     queries = rows.filter("asks").select("vec_id", "embedding")
     shards, blocks = -(-count // shard_rows) or 1, -(-queries.count() // QUERY_ROWS) or 1
     place = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
@@ -118,12 +147,10 @@ def nearest_by_inner_product(
         names = ["query_id", "vec_id", "score"]
         if held.empty or asked.empty:
             return pd.DataFrame({n: pd.Series(dtype="float64" if n == "score" else "int64") for n in names})
+        held = held.iloc[np.argsort([ids[0] for ids in held["ids"]])]
         x, q = np.stack(held["embedding"]), np.stack(asked["embedding"])
-        q_unit = q / np.linalg.norm(q, axis=1, keepdims=True) * np.sqrt(longest)
-        extra = np.sqrt(np.maximum(longest - (x**2).sum(1), 0))
-        points = np.column_stack([x, extra])
-        finder = Search(points, np.column_stack([q_unit, np.zeros(len(q))]), min(k + 1, len(x)), factor)
-        finder.visit(build_tree(points, np.arange(len(x))), np.arange(len(q)))
+        finder = Search(x, q, min(k + 1, len(x)), factor)
+        finder.run()
         asks, rank = np.nonzero(finder.rows >= 0)
         hits = finder.rows[asks, rank]
         score = np.einsum("ij,ij->i", q[asks], x[hits])
