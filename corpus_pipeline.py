@@ -34,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace leaked credentials in texts; ``n_chars`` follows the text."""
-    clean = scan_secrets(docs).withColumn("text", masked(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = scan_secrets(docs.select(F.struct("*").alias("doc"), "text"))
+    clean = found.withColumn("clean", masked(F.col("text"), F.col("spans")))
+    replaced = {"text": F.col("clean"), "n_chars": F.length("clean")}
+    return clean.select(
+        *[replaced.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema.fields]
+    )
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
