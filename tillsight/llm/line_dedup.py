@@ -139,14 +139,20 @@ def _maybe_repeated(lines: DataFrame, max_bits: int) -> DataFrame:
 
 # ------------------------------------------------------------------ exact confirmation
 def _surplus(in_docs: DataFrame, min_docs: int) -> DataFrame:
-    """Per document the numbers of the lines that it loses."""
+    """Per document the numbers of the lines that it loses.
+
+    One line can be in most documents, so both sides of the join are spread over 16 parts; the
+    shared lines are few next to the places where they stand.
+    """
     shared = (
         in_docs.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n_docs") >= min_docs)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(15))))
     )
     return (
-        in_docs.join(shared, "digest")
+        in_docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(16)).cast("int"))
+        .join(shared, ["digest", "part"])
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_hash")
         .agg(F.flatten(F.collect_list("lines")).alias("surplus"))
