@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
     baskets,
+    changes,
     cleaning,
     cluster_metrics,
     cohorts,
@@ -22,6 +23,7 @@ from ..operators import (
     explore,
     kmeans,
     model_logs,
+    movement,
     quality,
     returns,
     rfm,
@@ -35,7 +37,7 @@ from ..sources.tables import invoice_lines, read_table, table_path
 from ..sources.versioned import VersionedTable
 from ..sources.text_export import read_transactions_csv as read_csv_lines, typed_invoice_lines
 from ..streaming import invoice_stream
-from . import jobs, snapshots
+from . import jobs, loading, snapshots
 
 
 def _lines(spark, d):
@@ -417,6 +419,25 @@ def customer_segment_drift(spark: SparkSession, d: str) -> DataFrame:
     return segment_model.segment_drift(model, rfm.customer_rfm(before), rfm.customer_rfm(lines))
 
 
+def changed_invoice_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Lines in which the stored invoice table and the typed text export differ."""
+    return changes.changed_rows(_lines(spark, d), typed_text_lines(spark, d))
+
+
+def monthly_customer_movement(spark: SparkSession, d: str) -> DataFrame:
+    """Store one customer summary per month and compare all months from these alone."""
+    path = scratch_path(spark, "monthly_customer_summaries")
+    jobs.write_table(movement.monthly_summaries(_lines(spark, d)), path)
+    return movement.customer_movement(spark.read.parquet(path))
+
+
+def load_invoice_export(spark: SparkSession, d: str) -> DataFrame:
+    """Load the text export into a stored table of the invoice lines; what became of each row."""
+    table = VersionedTable(spark, scratch_path(spark, "stored_invoice_lines"))
+    table.replace(_lines(spark, d))
+    return loading.load_invoice_export(table, _t(spark, d, "invoice_text"), scratch_path(spark, "unreadable_lines"))
+
+
 def _stored_snapshot(spark: SparkSession, d: str, name: str) -> VersionedTable:
     table = VersionedTable(spark, scratch_path(spark, name))
     snapshots.start_snapshot(table, _t(spark, d, "rfm_snapshot"))

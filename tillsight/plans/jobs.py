@@ -108,7 +108,8 @@ def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42
         "robust_raw": write_table(scaling.robust_features(customers, ranked), _out(out_dir, "robust_raw")),
     }
     sample = quality.validation_sample_of(customers, sample_seed)
-    recon = quality.reconcile_rfm(lines, sample)
+    written = lines.sparkSession.read.parquet(paths["customer_rfm"])
+    recon = quality.reconcile_rfm(lines, sample, (written, reference))
     bad = recon.filter(~(F.col("date_match") & F.col("recency_match") & F.col("frequency_match") & F.col("monetary_match")))
     if not bad.isEmpty():
         raise JobFailed("sampled customers do not reconcile with source lines")

@@ -78,7 +78,12 @@ def typed_invoice_lines(text: DataFrame) -> DataFrame:
     missing = [c for c in INVOICE_COLUMNS if c not in text.columns]
     if missing:
         raise ValueError(f"text export lacks required columns: {', '.join(sorted(missing))}")
-    return text.select(
+    return text.select(*typed_columns())
+
+
+def typed_columns() -> list[Column]:
+    """The eight columns of a text row as typed values."""
+    return [
         F.col("invoice_no").cast("string").alias("invoice_no"),
         F.col("stock_code").cast("string").alias("stock_code"),
         F.col("description").cast("string").alias("description"),
@@ -87,7 +92,16 @@ def typed_invoice_lines(text: DataFrame) -> DataFrame:
         parse_price(F.col("unit_price")).alias("unit_price"),
         parse_customer(F.col("customer_id")).alias("customer_id"),
         F.col("country").cast("string").alias("country"),
-    )
+    ]
+
+
+def unreadable_columns() -> Column:
+    """Names of a text row's converted columns that hold text other than NA but no value; null if none."""
+    parsed = {"quantity": parse_quantity, "invoice_date": parse_invoice_time, "unit_price": parse_price}
+    names = [
+        F.when(~_blank_trim(F.col(c)).isin("", "NA") & parse(F.col(c)).isNull(), F.lit(c)) for c, parse in parsed.items()
+    ]
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
 
 
 def parse_failures(text: DataFrame) -> DataFrame:

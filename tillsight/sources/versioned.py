@@ -1,7 +1,7 @@
 """Tables that are replaced in place and keep their earlier versions.
 
-A version is a folder of parquet files that is never changed.  It counts only once a row in
-the table's log names it, and that row is written after the files are complete.  Readers
+A version is one or more folders of parquet files that are never changed.  It counts only once
+a row in the table's log names them, and that row is written after the files are complete.  Readers
 therefore see the old version until the new one is whole, and a run that stops halfway
 leaves no trace but a folder that nothing refers to.
 """
@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-LOG = "version long, folder string, label string, figures map<string,long>"
+LOG = "version long, folders array<string>, label string, figures map<string,long>"
 
 
 class VersionedTable:
@@ -43,7 +43,7 @@ class VersionedTable:
         found = self.history().filter(F.col("version") == F.lit(wanted)).first()
         if found is None:
             raise ValueError(f"{self.path} has no version {'yet' if wanted is None else wanted}")
-        return self.spark.read.parquet(os.path.join(self.path, found["folder"]))
+        return self.spark.read.parquet(*[os.path.join(self.path, folder) for folder in found["folders"]])
 
     def replace(self, rows: DataFrame, label: str | None = None, figures: dict[str, Column] | None = None) -> int:
         """Make ``rows`` the current version and return its number.
@@ -52,6 +52,14 @@ class VersionedTable:
         values are counted while they are written and kept in the log; a column that only they
         need can start with an underscore, which keeps it out of the table.
         """
+        return self._store(rows, [], label, figures)
+
+    def append(self, rows: DataFrame, label: str | None = None, figures: dict[str, Column] | None = None) -> int:
+        """Make the current version and ``rows`` the next one; only ``rows`` are written."""
+        before = self.history().orderBy(F.desc("version")).first()
+        return self._store(rows, before["folders"] if before else [], label, figures)
+
+    def _store(self, rows: DataFrame, kept: list[str], label: str | None, figures: dict[str, Column] | None) -> int:
         before = self.current_version()
         version = 0 if before is None else before + 1
         folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
@@ -60,6 +68,6 @@ class VersionedTable:
         observed = rows.observe(counted, *[measure.cast("long").alias(name) for name, measure in measures.items()])
         stored = [name for name in rows.columns if not name.startswith("_")]
         observed.select(*stored).write.parquet(os.path.join(self.path, folder))
-        entry = (version, folder, label, {name: counted.get[name] for name in measures})
+        entry = (version, [*kept, folder], label, {name: counted.get[name] for name in measures})
         self.spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(os.path.join(self.path, "log"))
         return version
