@@ -36,3 +36,13 @@ def test_scan_prunes_and_pushes(spark):
     lines = invoice_lines(spark, os.path.join(data_root(), "sf0.01"))
     plan = rfm.reference_date(lines)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(invoice_date), IsNotNull(customer_id), IsNotNull(invoice_no)]" in plan
+
+
+@pytest.mark.parametrize("query", [explore.monthly_trend, explore._country_revenue])
+def test_lines_are_shuffled_once(spark, query):
+    """One exchange serves de-duplication and the first aggregate; later ones see invoices only."""
+    plan = query(invoice_lines(spark, os.path.join(data_root(), "sf0.01")))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "hashpartitioning(customer_id" in exchanges[-1] and "_part" in exchanges[-1]
+    assert all("gid" in line or "_part" not in line for line in exchanges[:-1])
+    assert not any("quantity" in line for line in exchanges)

@@ -2,12 +2,11 @@
 
 Every downstream question is asked of *distinct* invoice lines (rows equal
 in all eight raw columns count once).  De-duplication is the one
-unavoidable full-data shuffle, so ``distinct_lines`` hash-partitions by
-``(customer_id, invoice_no)``: that is a subset of the eight columns, so
-it also satisfies the distribution the per-invoice and per-customer
-aggregates need, and the RFM build runs with a single full-data shuffle.
-The pair spreads even a wholesaler holding a third of all rows, because
-its rows are still split across its many invoices.
+unavoidable full-data shuffle.  ``distinct_lines`` spreads lines by all
+eight columns.  Where figures per invoice or customer follow, lines are
+laid out by ``(customer_id, invoice_no)`` instead, so the same shuffle
+serves both steps.  The pair spreads even a wholesaler holding a third of
+all rows, because its rows are still split across its many invoices.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from ..functions.predicates import (
 )
 from ..sources.tables import INVOICE_COLUMNS
 
+INVOICE_LAYOUT = ["customer_id", "invoice_no", "_part"]
 FLAG_COLUMNS = ["is_cancellation", "is_negative_quantity", "is_invalid_unit_price"]
 
 
@@ -73,6 +73,24 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).filter(is_clean()).withColumn("amount", line_amount())
 
 
+def clean_lines_by_invoice(lines: DataFrame) -> DataFrame:
+    """Clean lines laid out by ``INVOICE_LAYOUT``, for figures that start per customer and invoice.
+
+    An aggregate whose keys include the layout's columns needs no further shuffle of the lines.
+    ``_part`` spreads the lines that carry neither customer nor invoice; it is 0 for all others.
+    """
+    nameless = F.col("customer_id").isNull() & F.col("invoice_no").isNull()
+    part = F.when(nameless, F.pmod(F.xxhash64(*INVOICE_COLUMNS), F.lit(4096))).otherwise(0)
+    return (
+        lines.select(*INVOICE_COLUMNS)
+        .filter(is_clean())
+        .withColumn("_part", part)
+        .repartition(*INVOICE_LAYOUT)
+        .dropDuplicates([*INVOICE_COLUMNS, "_part"])
+        .withColumn("amount", line_amount())
+    )
+
+
 def exception_lines(lines: DataFrame) -> DataFrame:
     """Distinct non-clean lines with the three exception flags."""
     return (

@@ -22,8 +22,7 @@ from pyspark.sql import types as T
 from ..functions.predicates import month_of
 from ..functions.ranking import exact_quantiles, quantiles_from_ranks, rank_within, running_total
 from ..session import materialize
-from .cleaning import clean_lines
-from .cleaning import LINE_CTES
+from .cleaning import INVOICE_LAYOUT, LINE_CTES, clean_lines, clean_lines_by_invoice
 from .rfm import RFM_CTES, RFM_VARIABLES, customers_of, eligible_lines, ranked_rfm, scored_rfm
 
 
@@ -31,9 +30,9 @@ from .rfm import RFM_CTES, RFM_VARIABLES, customers_of, eligible_lines, ranked_r
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Per calendar month of clean lines: lines, invoices, customers, revenue."""
     grain = (
-        clean_lines(lines)
+        clean_lines_by_invoice(lines)
         .withColumn("month", month_of())
-        .groupBy("month", "invoice_no", "customer_id")
+        .groupBy("month", *INVOICE_LAYOUT)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
     )
     return (
@@ -64,9 +63,9 @@ def monthly_extremes(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- question 2
 def _country_revenue(lines: DataFrame) -> DataFrame:
     grain = (
-        clean_lines(lines)
+        clean_lines_by_invoice(lines)
         .filter(F.col("country").isNotNull())
-        .groupBy("country", "invoice_no", "customer_id")
+        .groupBy("country", *INVOICE_LAYOUT)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
     )
     return grain.groupBy("country").agg(
