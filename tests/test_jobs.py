@@ -75,3 +75,16 @@ def test_distinct_lines_plan_has_one_full_shuffle(spark, sf_dir):
     assert "Exchange hashpartitioning(customer_id#" in plan and "invoice_no" in plan
     dist = cleaning.distinct_lines(invoice_lines(spark, sf_dir))
     assert "PushedFilters" in dist.filter("quantity > 0")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_export_job_hands_over_csv(spark, odd_dir):
+    out = _out()
+    report = {r.table_name: r for r in jobs.export_stage_tables_job(invoice_lines(spark, odd_dir), out).collect()}
+    assert len(report) == 8 and all(r.matches and r.rows > 0 for r in report.values())
+    assert report["rfm_customers"].customers == report["rfm_customers"].rows == report["rfm_robust_raw"].rows
+    assert report["cancellations_returns"].customers is None
+    for name, row in report.items():
+        files = [f for f in os.listdir(os.path.join(out, "csv", name)) if f.endswith(".csv")]
+        for file in files:
+            with open(os.path.join(out, "csv", name, file), encoding="utf-8") as f:
+                assert f.readline() == f"\ufeff{row.header}\n"

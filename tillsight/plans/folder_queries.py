@@ -9,6 +9,7 @@ in a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from ..operators import (
     cleaning,
     cluster_metrics,
     cohorts,
+    column_audit,
     exceptions,
     explore,
     kmeans,
     model_logs,
     movement,
     quality,
+    repeat_purchase,
     returns,
     rfm,
     scaling,
@@ -33,6 +36,7 @@ from ..operators import (
     silhouette,
 )
 from ..session import scratch_path
+from ..sources.csv_files import write_csv
 from ..sources.tables import invoice_lines, read_table, table_path
 from ..sources.versioned import VersionedTable
 from ..sources.text_export import read_transactions_csv as read_csv_lines, typed_invoice_lines
@@ -64,18 +68,18 @@ def cohort_retention(spark: SparkSession, d: str) -> DataFrame:
     return cohorts.cohort_retention(_lines(spark, d))
 
 
+def audit_invoice_columns(spark: SparkSession, d: str) -> DataFrame:
+    return column_audit.audit_columns(_lines(spark, d))
+
+
+def predict_repeat_purchase(spark: SparkSession, d: str) -> DataFrame:
+    """Purchases from September to November 2023, foreseen on the first of September."""
+    return repeat_purchase.predict_repeat_purchase(_lines(spark, d), dt.date(2023, 9, 1))
+
+
 def read_transactions_csv(spark: SparkSession, d: str) -> DataFrame:
     """Write the text export as CSV files and read them back as typed lines."""
-    path = scratch_path(spark, "transactions-csv")
-    (
-        _t(spark, d, "invoice_text")
-        .write.option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    path = write_csv(_t(spark, d, "invoice_text"), scratch_path(spark, "transactions-csv"))
     return read_csv_lines(spark, path, null_tokens=["", "NA"])
 
 
@@ -388,6 +392,11 @@ def build_customer_rfm(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(paths["scored_rfm"])
 
 
+def export_stage_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Run the hand-over job, which writes eight tables as CSV, and return its report."""
+    return jobs.export_stage_tables_job(_lines(spark, d), scratch_path(spark, "export_stage_tables"))
+
+
 def explore_retail_questions(spark: SparkSession, d: str) -> DataFrame:
     """Run the exploration job and return its index of written question tables."""
     return jobs.explore_retail_questions_job(_lines(spark, d), scratch_path(spark, "explore_retail_questions"))

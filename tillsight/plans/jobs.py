@@ -15,9 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, exceptions, explore, quality, rfm, scaling, segment_model, segmentation
+from ..operators import changes, cleaning, exceptions, explore, quality, rfm, scaling, segment_model, segmentation
 from ..operators.cluster_metrics import cluster_review
 from ..session import checkpoint_table, materialize
+from ..sources.csv_files import read_csv, write_csv
 from ..sources.tables import INVOICE_COLUMNS
 from ..sources.text_export import parse_failures, typed_invoice_lines
 
@@ -126,6 +127,46 @@ def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42
     return paths
 
 
+# ---------------------------------------------------------------- hand-over
+def export_stage_tables_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Hand cleaned lines, exceptions, customer and scaled features over as CSV files.
+
+    Builds the tables with the cleaning and the customer job, writes each under ``csv`` and reads it back
+    from its files alone.  Returns one row per table about what was read; a table whose records
+    don't all come back as written stops the job.  Null and empty text are the same in CSV.
+    """
+    spark = lines.sparkSession
+    cleaned = clean_invoice_lines_job(lines, _out(out_dir, "cleaning"))
+    built = build_customer_rfm_job(lines, _out(out_dir, "customers"))
+    tables = {
+        "clean": cleaned["clean"],
+        "rfm_eligible": cleaned["eligible"],
+        "cancellations_returns": cleaned["exceptions"],
+        "rfm_customers": built["customer_rfm"],
+        "rfm_with_scores": built["scored_rfm"],
+        "rfm_standard_raw": built["standard_raw"],
+        "rfm_log_standard": built["log_standard"],
+        "rfm_robust_raw": built["robust_raw"],
+    }
+    report = []
+    for name, path in tables.items():
+        table = spark.read.parquet(path)
+        back = _plain_text(read_csv(spark, write_csv(table, os.path.join(out_dir, "csv", name))))
+        if not changes.changed_rows(_plain_text(table), back).isEmpty():
+            raise JobFailed(f"CSV files of {name} don't read back as written")
+        customers = F.count_distinct(F.nullif("customer_id", F.lit(""))) if "customer_id" in back.columns else F.lit(None)
+        empty = sum((F.count_if(F.col(c) == "") for c in back.columns), F.lit(0))
+        read = back.agg(F.count(F.lit(1)), customers, empty).first()
+        report.append((name, ",".join(back.columns), *read, True))
+    return spark.createDataFrame(
+        report, "table_name string, header string, rows long, customers long, empty_cells long, matches boolean"
+    )
+
+
+def _plain_text(table: DataFrame) -> DataFrame:
+    return table.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in table.columns])
+
+
 # ---------------------------------------------------------------- exploration
 QUESTIONS = [
     # (question, table name, operator) in report order.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .csv_files import read_csv
 from .tables import INVOICE_COLUMNS, INVOICE_LINES
 
 # Text that stands for a missing value in the export.
@@ -127,13 +128,7 @@ def read_transactions_csv(spark: SparkSession, path: str, null_tokens: list[str]
     The text is then typed by ``typed_invoice_lines``.  Missing or empty
     input fails here rather than producing an empty result downstream.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    raw = read_csv(spark, path)
     if null_tokens:
         for c in raw.columns:
             raw = raw.withColumn(c, F.when(F.col(c).isin(null_tokens), None).otherwise(F.col(c)))
