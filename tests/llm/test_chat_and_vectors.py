@@ -33,6 +33,15 @@ def test_layouts_become_the_same_turns(spark):
             assert row["turns"] is None
 
 
+def test_any_role_can_be_read_back(spark):
+    # made-up roles with line feeds, backslashes and control strings
+    roles = ["a\nb", "\\n", "\\\n\\", "\n\n", "\\\\n", "<|im_start|>\n", "", "\\", "<\\|\\n"]
+    record = json.dumps({"messages": [{"role": role, "content": "x\n\\n"} for role in roles]})
+    made = chat_format.format_records(spark.createDataFrame([(1, record)], "conv_id long, record string"))
+    turns = made.select(chat_format.read_turns(F.col("formatted")).alias("turns")).first()["turns"]
+    assert [tuple(t) for t in turns] == [(role, "x\n\\n") for role in roles]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     x = np.round(draw.normal(size=(900, 8)) * draw.uniform(0.5, 2, (900, 1)), 3)

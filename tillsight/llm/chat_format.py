@@ -95,11 +95,21 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def in_one_line(role: Column) -> Column:
+    """A role without line feeds: each becomes a backslash and ``n``, and a backslash two."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def out_of_one_line(role: Column) -> Column:
+    parts = F.split(role, r"\\\\")
+    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``layout`` (fingerprint), ``formatted`` and ``loss_mask`` to ``records`` (``record`` as JSON).
 
     The mask lists start and end, in code points of ``formatted``, of every assistant
-    text.  A null text or role is empty, and a line feed in a role becomes a blank.  A
+    text.  A null text or role is empty.  Line feeds in a role are escaped.  A
     record that is null, no JSON object or of an unknown layout has a null ``formatted``.
     """
     rows = records.withColumn("layout", F.xxhash64(field_paths(F.col("record"))))
@@ -107,7 +117,7 @@ def format_records(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) ->
     parts = F.transform(
         "_turns",
         lambda t: F.struct(
-            F.concat(F.lit(START), F.translate(escaped(t["role"]), "\n", " "), F.lit("\n")).alias("head"),
+            F.concat(F.lit(START), in_one_line(escaped(t["role"])), F.lit("\n")).alias("head"),
             escaped(t["text"]).alias("body"),
             (t["role"] == "assistant").alias("learn"),
         ),
@@ -142,7 +152,7 @@ def read_turns(formatted: Column) -> Column:
         cut = F.instr(piece, "\n")
         body = F.substring(piece, cut + 1, F.length(piece) - cut - len(END) - 1)
         return F.struct(
-            unescaped(F.substring(piece, F.lit(1), cut - 1)).alias("role"), unescaped(body).alias("text")
+            unescaped(out_of_one_line(F.substring(piece, F.lit(1), cut - 1))).alias("role"), unescaped(body).alias("text")
         )
 
     return F.transform(pieces, turn)
