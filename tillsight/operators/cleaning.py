@@ -34,7 +34,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     Lines are spread over all eight columns, so those without customer and
     invoice don't meet in one task.
     """
-    return lines.select(*INVOICE_COLUMNS).dropDuplicates(INVOICE_COLUMNS)
+    return spread_lines(lines).dropDuplicates(INVOICE_COLUMNS)
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines with equal ones side by side, ready to be grouped by all eight columns.
+
+    Few lines repeat, so grouping them where they are read would only fill the memory of the
+    reading task: a file of 128 MB holds many millions of lines.
+    """
+    return lines.select(*INVOICE_COLUMNS).repartition(*INVOICE_COLUMNS)
 
 
 def distinct_eligible_lines(lines: DataFrame) -> DataFrame:
