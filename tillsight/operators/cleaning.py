@@ -153,7 +153,7 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Invoice lines occurring more than once, with their number of copies."""
     return (
-        lines.select(*INVOICE_COLUMNS)
+        spread_lines(lines)
         .groupBy(*INVOICE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
