@@ -132,7 +132,7 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
     pass over the data and one small global aggregate.
     """
     grouped = with_flags(
-        lines.select(*INVOICE_COLUMNS)
+        spread_lines(lines)
         .groupBy(*INVOICE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
