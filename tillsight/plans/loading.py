@@ -33,6 +33,7 @@ def load_invoice_export(stored: VersionedTable, text: DataFrame, quarantine_path
     lines = checkpoint_table(
         readable.withColumns({"copies": F.lit(1), "is_stored": F.lit(False)})
         .unionByName(known.withColumns({"copies": F.lit(0), "is_stored": F.lit(True)}))
+        .repartition(*INVOICE_COLUMNS)  # few lines are equal: grouping them before would only take memory
         .groupBy(*INVOICE_COLUMNS)
         .agg(F.sum("copies").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
         .filter("copies > 0")
