@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_table
+from ..session import checkpoint_table, scratch_path
 from .cleaning import distinct_eligible_lines
 
 HORIZON_DAYS = 91
@@ -90,4 +90,8 @@ def _fitted(past: DataFrame):
         [(0.0, 0.0, 6.0, outcome, 1.0) for outcome in (0.0, 1.0)], counts.schema
     )
     cells = counts.unionByName(imagined).coalesce(1).sortWithinPartitions(*FEATURES, "label", "weight")
-    return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(_vectors(cells))
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(_vectors(cells))
+    # A fresh model refers to its session, which can't be sent to tasks once it has observed a query.
+    path = scratch_path(past.sparkSession, "repeat_purchase_model")
+    fitted.save(path)
+    return LogisticRegressionModel.load(path)
