@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Any Unicode white space (blank, tab, newline, no-break space, ...).
 _WHITESPACE = r"[\s\p{Z}]+"
+_CANCELLED = r"^[\s\p{Z}]*[Cc]"
 
 
 def squeeze_invoice(invoice_no: Column | str = "invoice_no") -> Column:
@@ -22,7 +23,8 @@ def squeeze_invoice(invoice_no: Column | str = "invoice_no") -> Column:
 
 def is_cancellation(invoice_no: Column | str = "invoice_no") -> Column:
     """True when the squeezed invoice number starts with C; false for null."""
-    return F.coalesce(squeeze_invoice(invoice_no).startswith("C"), F.lit(False))
+    column = F.col(invoice_no) if isinstance(invoice_no, str) else invoice_no
+    return F.coalesce(column.rlike(_CANCELLED), F.lit(False))
 
 
 def is_negative_quantity(quantity: str = "quantity") -> Column:

@@ -11,6 +11,8 @@ all rows, because its rows are still split across its many invoices.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from ..sources.tables import INVOICE_COLUMNS
 
 INVOICE_LAYOUT = ["customer_id", "invoice_no", "_part"]
 KNOWN_DISTINCT = "_distinct"  # a table with this column holds no line twice
+COPIES = "_copies"  # how often a line of such a table was in the raw lines
+LINES_PER_TASK = 1_000_000  # lines that a task groups: a few hundred MB
 FLAG_COLUMNS = ["is_cancellation", "is_negative_quantity", "is_invalid_unit_price"]
 
 
@@ -54,19 +58,34 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     Few lines repeat, so grouping them where they are read would only fill the memory of the
     reading task: a file of 128 MB holds many millions of lines.
     """
-    return lines.select(*INVOICE_COLUMNS).repartition(*INVOICE_COLUMNS)
+    return laid_out(lines.select(*INVOICE_COLUMNS), *INVOICE_COLUMNS)
+
+
+def laid_out(lines: DataFrame, *keys: str, read_from: DataFrame | None = None) -> DataFrame:
+    """Lines with equal keys in one task, in so many tasks that none gets too many lines.
+
+    The session's number of shuffle partitions is enough for most tables, and adaptive execution
+    then merges small ones.  Only larger tables get a number of their own.  Where ``lines`` are
+    filtered, ``read_from`` is the table before that, whose rows are counted without reading values.
+    """
+    tasks = math.ceil((lines if read_from is None else read_from).count() / LINES_PER_TASK)
+    if tasks <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return lines.repartition(*keys)
+    return lines.repartition(tasks, *keys)
+
+
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their number of copies, marked like ``known_distinct_lines``."""
+    counted = spread_lines(lines).groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+    return counted.withColumn(KNOWN_DISTINCT, F.lit(True))
 
 
 def distinct_eligible_lines(lines: DataFrame) -> DataFrame:
     """Distinct eligible lines, laid out by customer and invoice for later aggregates."""
     if KNOWN_DISTINCT in lines.columns:
         return lines.select(*INVOICE_COLUMNS).filter(is_eligible())
-    return (
-        lines.select(*INVOICE_COLUMNS)
-        .filter(is_eligible())
-        .repartition("customer_id", "invoice_no")
-        .dropDuplicates(INVOICE_COLUMNS)
-    )
+    eligible = lines.select(*INVOICE_COLUMNS).filter(is_eligible())
+    return laid_out(eligible, "customer_id", "invoice_no", read_from=lines).dropDuplicates(INVOICE_COLUMNS)
 
 
 def dedupe_invoice_lines(lines: DataFrame) -> DataFrame:
@@ -105,7 +124,7 @@ def clean_lines_by_invoice(lines: DataFrame) -> DataFrame:
     part = F.when(nameless, F.pmod(F.xxhash64(*INVOICE_COLUMNS), F.lit(4096))).otherwise(0)
     clean = lines.select(*INVOICE_COLUMNS).filter(is_clean()).withColumn("_part", part)
     if KNOWN_DISTINCT not in lines.columns:
-        clean = clean.repartition(*INVOICE_LAYOUT).dropDuplicates([*INVOICE_COLUMNS, "_part"])
+        clean = laid_out(clean, *INVOICE_LAYOUT, read_from=lines).dropDuplicates([*INVOICE_COLUMNS, "_part"])
     return clean.withColumn("amount", line_amount())
 
 
@@ -140,14 +159,10 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
     line, so raw and distinct counts and every flag count come out of one
     pass over the data and one small global aggregate.
     """
-    grouped = with_flags(
-        spread_lines(lines)
-        .groupBy(*INVOICE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    grouped = with_flags(lines if COPIES in lines.columns else counted_lines(lines))
     eligible = F.col("is_clean") & F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull()
     return grouped.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if("is_clean").alias("clean_rows"),
         F.count_if(~F.col("is_clean")).alias("exception_rows"),
