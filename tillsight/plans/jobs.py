@@ -38,8 +38,12 @@ def _out(out_dir: str, name: str) -> str:
 
 # ---------------------------------------------------------------- cleaning
 def clean_invoice_lines_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write clean, exception and RFM-eligible tables and a reconciled count row."""
-    flagged = checkpoint_table(cleaning.flag_invoice_exceptions(lines))
+    """Write clean, exception and RFM-eligible tables and a reconciled count row.
+
+    ``lines`` may be stored ``counted_lines``, which are not de-duplicated again.
+    """
+    counted = lines if cleaning.COPIES in lines.columns else checkpoint_table(cleaning.counted_lines(lines))
+    flagged = cleaning.flag_invoice_exceptions(counted)
     clean = flagged.filter("is_clean").select(*INVOICE_COLUMNS).withColumn("amount", cleaning.line_amount())
     excluded = flagged.filter(~F.col("is_clean")).select(
         "invoice_no", "stock_code", "invoice_date", "quantity", "unit_price", "country", *cleaning.FLAG_COLUMNS
@@ -50,18 +54,7 @@ def clean_invoice_lines_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
         "exceptions": write_table(excluded, _out(out_dir, "exceptions")),
         "eligible": write_table(eligible, _out(out_dir, "eligible")),
     }
-    eligible_flag = F.col("is_clean") & F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull()
-    counts = flagged.agg(
-        F.lit(lines.count()).cast("bigint").alias("raw_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if("is_clean").alias("clean_rows"),
-        F.count_if(~F.col("is_clean")).alias("exception_rows"),
-        F.count_if(eligible_flag).alias("eligible_rows"),
-        F.count_if("is_cancellation").alias("cancellations"),
-        F.count_if("is_negative_quantity").alias("negative_quantity"),
-        F.count_if("is_invalid_unit_price").alias("invalid_price"),
-        F.count_distinct(F.when(eligible_flag, F.col("customer_id"))).alias("eligible_customers"),
-    ).first()
+    counts = cleaning.cleaning_counts(counted).first()
     spark = lines.sparkSession
     written = {name: spark.read.parquet(p).count() for name, p in paths.items()}
     if written["clean"] != counts["clean_rows"] or written["exceptions"] != counts["exception_rows"]:
