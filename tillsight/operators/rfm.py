@@ -17,7 +17,7 @@ from ..functions.predicates import calendar_date, is_eligible, line_amount
 from ..functions.ranking import quantiles_from_ranks, rank_within
 from ..functions.stats import corrected_skewness
 from ..session import checkpoint_table, materialize
-from .cleaning import LINE_CTES, distinct_eligible_lines
+from .cleaning import KNOWN_DISTINCT, LINE_CTES, distinct_eligible_lines
 
 RFM_VARIABLES = ["recency", "frequency", "monetary"]
 VALUE_TYPE = "decimal(38,4)"
@@ -27,6 +27,14 @@ def eligible_lines(lines: DataFrame) -> DataFrame:
     return distinct_eligible_lines(lines).withColumn("amount", line_amount())
 
 
+def stored_form(lines: DataFrame) -> DataFrame:
+    """Distinct eligible lines, marked so that operators on them don't look for copies again.
+
+    Worth storing where the customer table is built or checked more than once.
+    """
+    return distinct_eligible_lines(lines).withColumn(KNOWN_DISTINCT, F.lit(True))
+
+
 def reference_date(lines: DataFrame) -> DataFrame:
     """Earliest and latest eligible invoice time and the reference time one day later."""
     return (

@@ -80,10 +80,15 @@ def ingest_invoice_text_job(text: DataFrame, out_dir: str) -> dict[str, str]:
 
 # ---------------------------------------------------------------- RFM build
 def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42) -> dict[str, str]:
-    """Customer RFM, scored table, scaled candidates, checks, reconciliation and summaries."""
+    """Customer RFM, scored table, scaled candidates, checks, reconciliation and summaries.
+
+    The distinct eligible lines are stored once for all steps but the fingerprints and the
+    reconciliation, which go back to ``lines``.
+    """
     before = quality.table_fingerprint(lines).first()
-    customers, reference = rfm.build_customer_rfm(lines)
-    eligible = rfm.eligible_lines(lines)
+    stored = checkpoint_table(rfm.stored_form(lines))
+    customers, reference = rfm.build_customer_rfm(stored)
+    eligible = rfm.eligible_lines(stored)
     quality.require(quality.rfm_acceptance_of(customers, eligible, reference))
     ranked = rfm.ranked_rfm(customers)
     flagged = rfm.outlier_flags_from(customers, ranked)
@@ -103,7 +108,7 @@ def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42
     }
     sample = quality.validation_sample_of(customers, sample_seed)
     written = lines.sparkSession.read.parquet(paths["customer_rfm"])
-    recon = quality.reconcile_rfm(lines, sample, (written, reference))
+    recon = materialize(quality.reconcile_rfm(lines, sample, (written, reference)))  # a row per sampled customer
     bad = recon.filter(~(F.col("date_match") & F.col("recency_match") & F.col("frequency_match") & F.col("monetary_match")))
     if not bad.isEmpty():
         raise JobFailed("sampled customers do not reconcile with source lines")
@@ -113,7 +118,7 @@ def build_customer_rfm_job(lines: DataFrame, out_dir: str, sample_seed: int = 42
                                         _out(out_dir, "distribution"))
     paths["outlier_summary"] = write_table(rfm.rfm_outlier_summary(lines, customers=customers),
                                            _out(out_dir, "outlier_summary"))
-    paths["run_summary"] = write_table(quality.rfm_run_summary(lines), _out(out_dir, "run_summary"))
+    paths["run_summary"] = write_table(quality.rfm_run_summary(stored), _out(out_dir, "run_summary"))
     after = quality.table_fingerprint(lines).first()
     if before != after:
         raise JobFailed("input changed while the job ran")
