@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import decimal
 import math
 import os
@@ -101,3 +102,13 @@ def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-6, cols=None)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), f"row differs:\n spark {a}\n duckdb {b}"
+
+
+def largest_memory(step, *given) -> int:
+    """Most bytes that Python and NumPy held at once while ``step`` ran."""
+    step(*given)
+    tracemalloc.start()
+    step(*given)
+    largest = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return largest
