@@ -29,7 +29,7 @@ from ..sources.tables import INVOICE_COLUMNS
 INVOICE_LAYOUT = ["customer_id", "invoice_no", "_part"]
 KNOWN_DISTINCT = "_distinct"  # a table with this column holds no line twice
 COPIES = "_copies"  # how often a line of such a table was in the raw lines
-LINES_PER_TASK = 1_000_000  # lines that a task groups: a few hundred MB
+LINES_PER_TASK = 500_000  # lines that a task groups: a few hundred MB
 FLAG_COLUMNS = ["is_cancellation", "is_negative_quantity", "is_invalid_unit_price"]
 
 
@@ -64,12 +64,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
 def laid_out(lines: DataFrame, *keys: str, read_from: DataFrame | None = None) -> DataFrame:
     """Lines with equal keys in one task, in so many tasks that none gets too many lines.
 
-    The session's number of shuffle partitions is enough for most tables, and adaptive execution
-    then merges small ones.  Only larger tables get a number of their own.  Where ``lines`` are
-    filtered, ``read_from`` is the table before that, whose rows are counted without reading values.
+    Where every core gets few lines, adaptive execution merges small partitions to about one per
+    core.  It goes by compressed size, under which a task can hold millions of lines, so larger
+    tables get a fixed number of tasks.  Where ``lines`` are filtered, ``read_from`` is the table
+    before that, whose rows are counted without reading values.
     """
     tasks = math.ceil((lines if read_from is None else read_from).count() / LINES_PER_TASK)
-    if tasks <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= lines.sparkSession.sparkContext.defaultParallelism:
         return lines.repartition(*keys)
     return lines.repartition(tasks, *keys)
 
