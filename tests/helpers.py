@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tracemalloc
 import decimal
 import math
 import os
+import tracemalloc
 
 import duckdb
 import pandas as pd
